@@ -7,14 +7,14 @@ nothing vanishes, and a dimension key stored twice multiplies its lines. The
 
 Join strategy
 -------------
-* ``nation`` and ``region`` are fixed reference lists (25 and 5 rows). They are
-  joined together first and broadcast, after a row-count check that falls back
-  to a shuffle join if the list were ever larger than expected.
-* Every other dimension grows with the data, so no broadcast is forced on it.
-  Spark's adaptive execution turns a join into a broadcast at run time when
-  the measured side is under ``spark.sql.autoBroadcastJoinThreshold`` and
-  splits skewed partitions (a supplier or customer holding a large share of
-  lines) when ``spark.sql.adaptive.skewJoin.enabled`` is on.
+* No broadcast is forced. ``nation`` and ``region`` are fixed reference lists
+  (25 and 5 rows), joined together first; Spark broadcasts them because their
+  measured size is under ``spark.sql.autoBroadcastJoinThreshold``, and would
+  shuffle-join them if they were ever larger. Every other dimension grows
+  with the data; adaptive execution turns its join into a broadcast at run
+  time only when the measured side is under the threshold, and splits skewed
+  partitions (a supplier or customer holding a large share of lines) when
+  ``spark.sql.adaptive.skewJoin.enabled`` is on.
 * The fact side is shuffled as few times as the keys allow. Orders are joined
   to customers on the orders table, which is four times smaller than the
   lines; the lines are then joined to their offers on (part, supplier) and to
@@ -32,9 +32,6 @@ from pyspark.sql import functions as F
 
 from starweave.functions.dates import iso_instant_text, year_text
 
-# Reference lists broadcast after a size check; far above the real 25 nations.
-GEO_BROADCAST_MAX_ROWS = 10_000
-
 CUSTOMER_VIEW_COLUMNS = [
     "c_custkey", "c_name", "c_address", "c_phone", "c_acctbal", "c_mktsegment", "c_comment",
     "c_nation", "c_region",
@@ -65,15 +62,6 @@ CUSTOMER_FLAT_COLUMNS = [
 FLAT_COLUMNS = ORDER_LINEITEM_PART_SUPPLIER_COLUMNS + CUSTOMER_FLAT_COLUMNS
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only after checking the table holds at most ``max_rows``.
-
-    The check reads at most ``max_rows + 1`` rows. Above the bound the table is
-    returned unhinted and Spark chooses the join by its measured size.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def geo(nation: DataFrame, region: DataFrame, prefix: str) -> DataFrame:
     """Nation key -> nation and region names, as ``<prefix>_nation`` and ``<prefix>_region``."""
     return (
@@ -88,13 +76,13 @@ def geo(nation: DataFrame, region: DataFrame, prefix: str) -> DataFrame:
 
 def customer_geo(customer: DataFrame, nation: DataFrame, region: DataFrame) -> DataFrame:
     """Customers with their nation key replaced by nation and region names (9 columns)."""
-    g = bounded_broadcast(geo(nation, region, "c"), GEO_BROADCAST_MAX_ROWS)
+    g = geo(nation, region, "c")
     return customer.join(g, customer.c_nationkey == g.c_nationkey_, "inner").select(*CUSTOMER_VIEW_COLUMNS)
 
 
 def supplier_geo(supplier: DataFrame, nation: DataFrame, region: DataFrame) -> DataFrame:
     """Suppliers with their nation key replaced by nation and region names (8 columns)."""
-    g = bounded_broadcast(geo(nation, region, "s"), GEO_BROADCAST_MAX_ROWS)
+    g = geo(nation, region, "s")
     return supplier.join(g, supplier.s_nationkey == g.s_nationkey_, "inner").select(*SUPPLIER_VIEW_COLUMNS)
 
 
