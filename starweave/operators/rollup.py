@@ -14,8 +14,9 @@ Storage is plain Parquet, one folder per segment (``segment=YYYY-MM``):
   others. Files are committed by Spark's output committer, so a stopped run
   leaves no half-written segment, and rerunning with ``replace`` converges
   to the same segments.
-* Rows are range-partitioned on (segment, hash) before the write, so a busy
-  month is written by many tasks and small months share tasks.
+* Rows are rebalanced on the segment before the write: adaptive execution
+  splits a busy month over several tasks and packs small months together,
+  without a sampling pass over the input.
 * ``assign_shards`` splits each segment into numbered shards of at most a
   target row count, without ranking any segment inside a single task.
 """
@@ -75,9 +76,7 @@ def write_segments(df: DataFrame, path: str, time_col: str, replace: bool = Fals
     present = existing_segments(spark, path)
     if present and not replace:
         raise SegmentsExistError(f"{path} already holds {len(present)} segments; pass replace=True to overwrite")
-    laid = with_segment(df, time_col, segment_fn)
-    spread = F.xxhash64(*[F.col(c) for c in df.columns])
-    laid = laid.repartitionByRange(F.col(SEGMENT), spread)
+    laid = with_segment(df, time_col, segment_fn).hint("rebalance", SEGMENT)
     w = (laid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(SEGMENT))
     if max_rows_per_file:
