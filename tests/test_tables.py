@@ -32,6 +32,7 @@ CASES = [
     (C.order_date_export_job, C.ORDER_DATE_EXPORT_SQL, False),
     (S.build_flat_table_job, S.FLAT_TABLE_SQL, False),
     (S.export_and_reload_job, S.FLAT_TABLE_SQL, False),
+    (S.flat_text_view_job, S.FLAT_TABLE_SQL, False),
     (S.customer_view_job, S.CUSTOMER_VIEW_SQL, False),
     (S.supplier_view_job, S.SUPPLIER_VIEW_SQL, False),
     (S.part_supplier_view_job, S.PART_SUPPLIER_VIEW_SQL, False),
