@@ -100,22 +100,30 @@ def assign_shards(df: DataFrame, segment_col: str, key_cols: Sequence[str], targ
     """Number the shards of each segment so none holds more than ``target`` rows.
 
     A segment of ``n`` rows gets ``ceil(n / target)`` shards (one when
-    ``target`` is 0). Rows are ordered within their segment by a hash of the
+    ``target`` is 0). Segments within the target are one shard, numbered 0.
+    Rows of larger segments are ordered within their segment by a hash of the
     key columns (then the keys themselves), and consecutive runs of ``target``
     rows form a shard, so rows with equal keys are adjacent and the split is
-    repeatable. The ordering is a distributed sort; no segment is ranked
-    inside one task.
+    repeatable. The ordering is a distributed sort of the oversized segments
+    only; no segment is ranked inside one task. The per-segment row counts
+    (one row per segment) decide which segments need it.
     """
     if target <= 0:
         return df.withColumn(shard_col, F.lit(0))
-    keyed = df.withColumn("_h", F.xxhash64(*[F.col(c) for c in key_cols]))
+    sizes = df.groupBy(segment_col).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > target)
+    oversized = [r[0] for r in sizes.select(segment_col).collect()]
+    if not oversized:
+        return df.withColumn(shard_col, F.lit(0))
+    is_big = F.col(segment_col).isin(oversized)
+    small = df.where(~is_big | F.col(segment_col).isNull()).withColumn(shard_col, F.lit(0))
+    big = df.where(is_big)
+    keyed = big.withColumn("_h", F.xxhash64(*[F.col(c) for c in key_cols]))
     order = [F.col(segment_col).asc_nulls_first(), F.col("_h").asc()] + [F.col(c).asc_nulls_first() for c in key_cols]
     positioned = with_position(keyed, order, "_pos")
     firsts = positioned.groupBy(segment_col).agg(F.min("_pos").alias("_first"))
-    joined = positioned.join(firsts, positioned[segment_col].eqNullSafe(firsts[segment_col]), "inner").drop(
-        firsts[segment_col])
+    joined = positioned.join(F.broadcast(firsts), segment_col, "inner")
     shard = F.floor((F.col("_pos") - F.col("_first")) / F.lit(target)).cast("int")
-    return joined.select(*df.columns, shard.alias(shard_col))
+    return small.unionByName(joined.select(*df.columns, shard.alias(shard_col)))
 
 
 def write_shards(df: DataFrame, path: str, shard_col: str = "shard") -> None:
