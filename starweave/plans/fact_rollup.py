@@ -419,11 +419,15 @@ def stored_segments_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def shard_rollup(spark: SparkSession, base_dir: str, target: int = 5_000_000, path: str | None = None) -> DataFrame:
-    """Split each month segment of the rollup into hash-ordered shards of at
-    most ``target`` rows, write each shard as its own file, and report the rows
-    per (segment, shard) as read back from the files."""
-    rollup = R.with_segment(build_fact_rollup(flat_from(spark, base_dir)), TIME)
-    sharded = R.assign_shards(rollup, R.SEGMENT, [TIME] + FACT_DIMENSIONS, target)
+    """Split each month segment of the stored rollup into hash-ordered shards of
+    at most ``target`` rows, write each shard as its own file, and report the
+    rows per (segment, shard) as read back from the files.
+
+    Shards are cut from the stored segments, so the per-segment counts and the
+    shard write both read Parquet instead of recomputing the rollup.
+    """
+    stored = ingest_fact_rollup(spark, base_dir)
+    sharded = R.assign_shards(stored, R.SEGMENT, [TIME] + FACT_DIMENSIONS, target)
     out = path or fresh_dir(spark, "shards")
     R.write_shards(sharded, out)
     back = spark.read.parquet(out)
