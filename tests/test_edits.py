@@ -68,3 +68,25 @@ def test_validation_cases(spark):
     assert reasons == {4: "bad_time", 5: "bad_time", 6: "bad_time", 7: "malformed", 8: "malformed", 9: "malformed"}
     times = {r.line_no: r.event_time for r in E.normalized_times(feed).collect()}
     assert times[1] == times[2] == times[3]
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, odd_dir):
+    from starweave.plans import calendar
+
+    def snapshot():
+        times = E.normalized_times_job(spark, odd_dir).select(
+            "feed_file", "line_no", F.unix_millis("event_time").alias("ms")).collect()
+        hours = E.lateness_job(spark, odd_dir).select(F.unix_seconds("arrival_hour"), "records").collect()
+        buckets = calendar.lines_by_bucket_job(spark, odd_dir).select(F.unix_seconds("bucket"), "lines").collect()
+        days = E.distinct_editors_job(spark, odd_dir).select("day", "language", "edits").collect()
+        return sorted(map(tuple, times)), sorted(map(tuple, hours)), sorted(map(tuple, buckets)), \
+            sorted(map(tuple, days), key=str)
+
+    before = snapshot()
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        after = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert before == after
