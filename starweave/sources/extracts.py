@@ -97,13 +97,20 @@ def save_star_to_catalog(spark: SparkSession, star: dict[str, DataFrame], databa
                          location: str) -> None:
     """Save the extracts as tables of ``database`` whose data lives under ``location``.
 
-    The tables are external (their files sit in ``location``), so they stay
-    visible after the job and can be shared by later sessions of the same
-    catalog.
+    The tables are external (their files sit in ``location``, which must not
+    exist yet), so they stay visible after the job and can be shared by later
+    sessions of the same catalog. An earlier external table of the same name
+    is unregistered first, which leaves its files in place; a managed one is
+    refused, since dropping it would delete its data.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     for role, df in star.items():
-        (df.write.mode("overwrite").format("parquet")
+        name = f"{database}.{role}"
+        if spark.catalog.tableExists(name):
+            if spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise FileExistsError(f"{name} is a managed table; choose another database")
+            spark.sql(f"DROP TABLE `{database}`.`{role}`")
+        (df.write.mode("errorifexists").format("parquet")
            .option("path", f"{location}/{role}")
            .saveAsTable(f"`{database}`.`{role}`"))
 

@@ -21,11 +21,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     Raises if the session names none: a machine-local default would break on a
     cluster, so the caller must configure one.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    try:
+        root = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        root = None
     if not root:
         root = spark.conf.get(CHECKPOINT_CONF, None)
         if root:
-            spark.sparkContext.setCheckpointDir(root)
+            try:
+                spark.sparkContext.setCheckpointDir(root)
+            except Exception:
+                pass
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder shared by the cluster"
