@@ -76,11 +76,13 @@ def test_profile_exact_counts_and_close_cardinality(spark, sf01):
     assert by[("merged", "count")].type == "bigint"
 
 
-def test_shards_respect_target_and_cover_every_row(spark, sf001):
+@pytest.mark.parametrize("pick", ["below_every_segment", "median_segment"])
+def test_shards_respect_target_and_cover_every_row(spark, sf001, pick):
     flat = flat_from(spark, sf001)
     rollup = R.with_segment(FR.build_fact_rollup(flat), "day")
     sizes = {r.segment: r.n for r in rollup.groupBy("segment").agg(F.count(F.lit(1)).alias("n")).collect()}
-    target = 7
+    target = 7 if pick == "below_every_segment" else sorted(sizes.values())[len(sizes) // 2]
+    assert pick == "below_every_segment" or min(sizes.values()) <= target < max(sizes.values())
     sharded = R.assign_shards(rollup, "segment", ["day"] + FR.FACT_DIMENSIONS, target)
     counts = sharded.groupBy("segment", "shard").agg(F.count(F.lit(1)).alias("rows")).collect()
     per_seg: dict[str, list] = {}
