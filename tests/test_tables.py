@@ -55,3 +55,20 @@ def test_matches_reference(spark, sf01, job, sql, ordered):
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=IDS)
 def test_matches_reference_on_dirty_rows(spark, odd_dir, job, sql, ordered):
     assert_matches(job(spark, odd_dir), sql, odd_dir, ordered=ordered)
+
+
+@pytest.mark.parametrize("grain,sql_bucket", [
+    ("all", "NULL::TIMESTAMP"),
+    ("none", "{d}::TIMESTAMP"),
+    ("day", "{d}::TIMESTAMP"),
+    ("month", "date_trunc('month', {d})::TIMESTAMP"),
+    ("year", "date_trunc('year', {d})::TIMESTAMP"),
+])
+def test_every_bucket_grain(spark, sf001, grain, sql_bucket):
+    from starweave.plans.reference_sql import sql_date
+
+    d = sql_date("l_shipdate")
+    sql = (f"SELECT {sql_bucket.format(d=d)} AS bucket, count(*) AS lines, sum(l_extendedprice) AS price "
+           f"FROM order_line WHERE {d} IS NOT NULL GROUP BY 1 ORDER BY 1")
+    lines = spark.read.parquet(f"{sf001}/order_line.parquet")
+    assert_matches(C.lines_by_bucket(lines, grain), sql, sf001, ordered=True)
