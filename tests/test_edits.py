@@ -90,3 +90,9 @@ def test_results_do_not_depend_on_session_time_zone(spark, odd_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert before == after
+
+
+def test_strict_ingest_fails_when_records_are_invalid(spark, sf001):
+    with pytest.raises(ValueError):
+        E.ingest_edit_rollup(spark, sf001, strict=True)
+    assert E.ingest_edit_rollup(spark, sf001).count() > 0

@@ -121,3 +121,10 @@ def test_segments_refuse_second_write_and_replace_only_new_months(spark, sf001):
     assert after.where("segment = '1995-06'").agg(F.sum("count")).first()[0] == \
         2 * one_month.agg(F.sum("count")).first()[0]
     assert after.where("segment <> '1995-06'").count() == n_all - n_month
+
+
+def test_strict_build_fails_on_unreadable_ship_dates(spark, odd_dir):
+    flat = flat_from(spark, odd_dir)
+    with pytest.raises(ValueError):
+        FR.build_fact_rollup(flat, strict=True)
+    assert FR.build_fact_rollup(flat).count() > 0
