@@ -260,7 +260,8 @@ def orders_in_priority_order(orders: DataFrame) -> DataFrame:
     descending, order key ascending (nulls first ascending, last descending)."""
     order = [F.col("o_orderpriority").asc_nulls_first(), F.col("o_totalprice").desc_nulls_last(),
              F.col("o_orderkey").asc_nulls_first()]
-    return with_position(orders.select("o_orderkey", "o_orderpriority", "o_totalprice"), order)
+    ranked = with_position(orders.select("o_orderkey", "o_orderpriority", "o_totalprice"), order)
+    return ranked.sortWithinPartitions("position")
 
 
 def orders_in_priority_order_job(spark: SparkSession, base_dir: str) -> DataFrame:
