@@ -83,11 +83,10 @@ def ingest_edit_rollup(spark: SparkSession, base_dir: str, interval: tuple = DEF
     With ``strict`` the ingest fails, before writing, when any record is invalid.
     """
     feed = EF.read_feed(spark, base_dir)
-    bad = EF.invalid_records(feed)
+    bad = EF.parse_feed(feed).where(F.col("reason").isNotNull()).select("feed_file", "line_no", "payload", "reason")
     if strict and bad.limit(1).count():
         raise ValueError("the edit feed holds records that cannot be ingested; see the quarantine list")
-    bad.join(feed, ["feed_file", "line_no"], "inner").write.mode("errorifexists").parquet(
-        quarantine or fresh_dir(spark, "edit-quarantine"))
+    bad.write.mode("errorifexists").parquet(quarantine or fresh_dir(spark, "edit-quarantine"))
     rollup = build_edit_rollup(feed, interval)
     target = path or fresh_dir(spark, "edit-rollup")
     R.write_segments(rollup, target, "event_time", segment_fn=lambda c: F.date_format(utc_day(c), "yyyy-MM-dd"))

@@ -96,3 +96,14 @@ def test_strict_ingest_fails_when_records_are_invalid(spark, sf001):
     with pytest.raises(ValueError):
         E.ingest_edit_rollup(spark, sf001, strict=True)
     assert E.ingest_edit_rollup(spark, sf001).count() > 0
+
+
+def test_quarantine_holds_each_invalid_record_once_with_its_text(spark, odd_dir):
+    from starweave.workspace import fresh_dir
+
+    path = fresh_dir(spark, "test-edit-quarantine")
+    E.ingest_edit_rollup(spark, odd_dir, quarantine=path)
+    got = sorted((r.feed_file, r.line_no, r.reason, r.payload) for r in spark.read.parquet(path).collect())
+    parsed = EF.parse_feed(EF.read_feed(spark, odd_dir)).where("reason IS NOT NULL")
+    want = sorted((r.feed_file, r.line_no, r.reason, r.payload) for r in parsed.collect())
+    assert got == want and got
