@@ -13,6 +13,7 @@ standard errors; all other terms score nothing.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -114,31 +115,33 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_documents: int = 16_00
     return TermPairs.fit([np.frombuffer(t, "<u4") for t in rows["terms"]], rows["label"].to_numpy(float))
 
 
+def score_column(model: TermPairs) -> Callable:
+    """A function of a text column that gives scores from 0 to 1; null counts as empty."""
+    place = {t: i for i, t in enumerate(model.vocabulary.tolist())}
+    words = EncodedWords(lambda new: [
+        np.array([place[t] for t in terms(w) if t in place], "<i4").tobytes() for w in new])
+
+    def work(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            texts, out = column.cast(pa.binary()), []
+            for at in range(0, len(texts), 512):
+                parts = words.join([(t or b"").split() for t in texts.slice(at, 512).to_pylist()])
+                found = [np.unique(np.frombuffer(p, "<i4")) for p in parts]
+                rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
+                out.append(model.scores(rows, np.concatenate(found), len(found)))
+            yield pa.array(np.concatenate([*out, []]), pa.float64())
+
+    return F.arrow_udf(work, "double")
+
+
 def score_toxicity(docs: DataFrame, model: TermPairs) -> DataFrame:
     """Score every text: doc_id, held_out, score and predicted (1 from a score of 0.7).
 
     Only the text is an input. A null or empty text gets the score of a document
     without any known term. Repeated rows are scored each.
     """
-    place = {t: i for i, t in enumerate(model.vocabulary.tolist())}
-
-    def known(new: list[bytes]) -> list[bytes]:
-        return [np.array([place[t] for t in terms(w) if t in place], "<i4").tobytes() for w in new]
-
-    words = EncodedWords(known)
-
-    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts = [(t or b"").split() for t in batch.column("text").cast(pa.binary()).to_pylist()]
-        found = [np.unique(np.frombuffer(t, "<i4")) for t in words.join(texts)]
-        rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
-        score = model.scores(rows, np.concatenate(found), len(found))
-        return pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(score), pa.array((score >= THRESHOLD).astype(np.int32))],
-            ["doc_id", "score", "predicted"])
-
-    return (docs.select("doc_id", "text")
-            .mapInArrow(by_size("text", work), "doc_id long, score double, predicted int")
-            .select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", "predicted"))
+    return docs.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), score_column(model)("text").alias("score")
+                       ).select("*", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 
 
 def score_documents_job(spark: SparkSession, base_dir: str) -> DataFrame:
