@@ -178,7 +178,7 @@ def solve_patterns(sizes: np.ndarray, counts: np.ndarray, room: int, gap: float
     within one sequence, or after ``rounds`` with the best solution so far.
     """
     patterns, inverse, uses = _start_patterns(sizes, counts, room)
-    for _ in range(rounds):
+    for _ in range(rounds if len(sizes) else 0):
         worth, column = _best_pattern(inverse.sum(0), sizes, room)
         bound = max(uses.sum() / max(worth, 1.0), sizes @ counts / room)
         if worth <= 1 + 1e-9 or uses.sum() - bound <= max(1, gap * bound):
