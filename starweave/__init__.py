@@ -14,7 +14,7 @@ pass through Python.
 Sub-packages:
 
 * ``sources``   - reading the extracts, delimited text, JSON feeds, layouts.
-* ``functions`` - column expressions: dates, intervals, exact money measures.
+* ``functions`` - column expressions: dates, intervals, money measures.
 * ``operators`` - reusable table operators: flattening joins, rollups,
   top-k, upserts, segment writers.
 * ``plans``     - the named jobs and reports built from the operators.

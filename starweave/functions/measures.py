@@ -1,11 +1,8 @@
-"""Per-line measures and exact sums of money.
-
-Money, rates and quantities arrive as doubles. A sum of doubles depends on the
-order rows are added in, and that order changes with partitioning, so the same
-report could differ in its last digits from run to run. Measures are therefore
-computed in ``DECIMAL`` with four decimal places (every stored value has at
-most two), summed exactly, and turned back into a double once, at the end.
-Ratios divide the two exact sums as doubles.
+"""Per-line measures and sums of money, rates and quantities.
+
+All of them are stored as doubles of any size and precision, so measures are
+computed and summed as doubles: nothing is rounded, capped or dropped, and a value
+that is not a number shows in the result.
 """
 
 from __future__ import annotations
@@ -13,9 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY = "decimal(18,4)"
-RATE = "decimal(9,4)"
-QUANTITY = "decimal(14,4)"
+VALUE = "double"
 
 
 def _col(c: str | Column) -> Column:
@@ -23,60 +18,60 @@ def _col(c: str | Column) -> Column:
 
 
 def money(c: str | Column) -> Column:
-    return _col(c).cast(MONEY)
+    return _col(c).cast(VALUE)
 
 
 def rate(c: str | Column) -> Column:
-    return _col(c).cast(RATE)
+    return _col(c).cast(VALUE)
 
 
 def quantity(c: str | Column) -> Column:
-    return _col(c).cast(QUANTITY)
+    return _col(c).cast(VALUE)
 
 
 def revenue(price: str | Column = "l_extendedprice", discount: str | Column = "l_discount") -> Column:
-    """price * (1 - discount), exact."""
+    """price * (1 - discount)."""
     return money(price) * (F.lit(1) - rate(discount))
 
 
 def charge(price: str | Column = "l_extendedprice", discount: str | Column = "l_discount",
            tax: str | Column = "l_tax") -> Column:
-    """price * (1 - discount) * (1 + tax), exact."""
+    """price * (1 - discount) * (1 + tax)."""
     return revenue(price, discount) * (F.lit(1) + rate(tax))
 
 
 def discount_amount(price: str | Column = "l_extendedprice",
                     discount: str | Column = "l_discount") -> Column:
-    """price * discount, exact."""
+    """price * discount."""
     return money(price) * rate(discount)
 
 
 def tax_amount(price: str | Column = "l_extendedprice", discount: str | Column = "l_discount",
                tax: str | Column = "l_tax") -> Column:
-    """price * (1 - discount) * tax, exact."""
+    """price * (1 - discount) * tax."""
     return revenue(price, discount) * rate(tax)
 
 
 def profit(price: str | Column = "l_extendedprice", discount: str | Column = "l_discount",
            supplycost: str | Column = "ps_supplycost", qty: str | Column = "l_quantity") -> Column:
-    """price * (1 - discount) - supplycost * quantity, exact."""
+    """price * (1 - discount) - supplycost * quantity."""
     return revenue(price, discount) - money(supplycost) * quantity(qty)
 
 
-def exact_sum(expr: Column) -> Column:
-    """Sum an exact (decimal) expression; the result is a double, null for no rows."""
+def sum_of(expr: Column) -> Column:
+    """Sum of an expression as a double, null for no rows."""
     return F.sum(expr).cast("double")
 
 
 def sum_money(c: str | Column) -> Column:
-    """Exact sum of a stored double money column, as a double."""
-    return exact_sum(money(c))
+    """Sum of a stored money column."""
+    return sum_of(money(c))
 
 
-def mean(c: str | Column, scale_type: str = MONEY) -> Column:
-    """Mean of non-null values computed from the exact sum, as a double."""
+def mean(c: str | Column) -> Column:
+    """Mean of non-null values as a double."""
     x = _col(c)
-    return F.try_divide(F.sum(x.cast(scale_type)).cast("double"), F.count(x).cast("double"))
+    return F.try_divide(F.sum(x.cast(VALUE)), F.count(x).cast("double"))
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

@@ -35,7 +35,7 @@ def mode_flag_summary(lines: DataFrame) -> DataFrame:
     """Count, quantity sum, mean price and largest discount by ship mode and return flag."""
     return lines.groupBy("l_shipmode", "l_returnflag").agg(
         F.count(F.lit(1)).alias("lines"),
-        M.exact_sum(M.quantity("l_quantity")).alias("qty"),
+        M.sum_of(M.quantity("l_quantity")).alias("qty"),
         M.mean("l_extendedprice").alias("avg_price"),
         F.max("l_discount").alias("max_discount"),
     )
@@ -59,7 +59,7 @@ def line_totals(lines: DataFrame) -> DataFrame:
     return lines.agg(
         F.count(F.lit(1)).alias("lines"),
         M.sum_money("l_extendedprice").alias("price"),
-        M.exact_sum(M.discount_amount()).alias("discount_amount"),
+        M.sum_of(M.discount_amount()).alias("discount_amount"),
         F.min(d).alias("min_ship"),
         F.max(d).alias("max_ship"),
     )
@@ -135,7 +135,7 @@ def typed_sums_by_month(lines: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("count"),
             M.truncated_long_sum("l_quantity").alias("long_quantity"),
-            M.exact_sum(M.quantity("l_quantity")).alias("double_quantity"),
+            M.sum_of(M.quantity("l_quantity")).alias("double_quantity"),
             M.sum_money("l_extendedprice").alias("price"),
         )
     )

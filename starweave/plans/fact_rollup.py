@@ -2,7 +2,7 @@
 
 The rollup keeps flat rows shipped in an interval, truncates time to the ship
 day, groups by 36 dimensions and computes nine metrics. It is stored as month
-segments with its metrics as exact decimals; the reports below re-aggregate
+segments with its metrics as doubles; the reports below re-aggregate
 those stored metrics and turn them into doubles only in their output.
 
 Reports keep the source formulas of the rollup's own pricing summary, which
@@ -64,7 +64,7 @@ def fact_metrics() -> dict[str, Column]:
 def build_fact_rollup(flat: DataFrame, interval: tuple[DateLike, DateLike] = DEFAULT_INTERVAL,
                       dimensions: Sequence[str] = FACT_DIMENSIONS, exclude: Sequence[str] = (),
                       strict: bool = False) -> DataFrame:
-    """Day rollup of flat rows shipped in ``[start, end)``, metrics as decimals.
+    """Day rollup of flat rows shipped in ``[start, end)``, metrics as doubles.
 
     Rows whose ship date is null or unreadable are rejected. With ``strict``
     the build fails instead when any such row exists.
@@ -80,7 +80,7 @@ def build_fact_rollup(flat: DataFrame, interval: tuple[DateLike, DateLike] = DEF
 
 
 def reported(rollup: DataFrame, keep_segment: bool = False) -> DataFrame:
-    """The rollup with decimal metrics shown as doubles; the segment is dropped
+    """The rollup as reported; the segment is dropped
     unless ``keep_segment``, in which case it comes first."""
     cols = [F.col(c).cast("double").alias(c) if c in METRICS and c not in
             ("count", "sum_l_quantity", "sum_ps_availqty") else F.col(c)
@@ -139,7 +139,7 @@ def _pricing_aggregates(with_disc_price2: bool) -> dict[str, Column]:
         "_tax": F.sum("tax_amount"),
     }
     if with_disc_price2:
-        aggs["_dp2"] = F.sum(F.col("sum_l_quantity").cast("decimal(20,0)") * F.col("discount_amount") / F.lit(100))
+        aggs["_dp2"] = F.sum(F.col("sum_l_quantity") * F.col("discount_amount") / F.lit(100))
     aggs["count_order"] = F.count_distinct("o_orderkey")
     return aggs
 

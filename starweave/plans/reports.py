@@ -59,13 +59,13 @@ def pricing_summary(flat: DataFrame, cutoff: DateLike = minus_days("1998-12-01",
         flat.where(text_date_in("l_shipdate", end=cutoff, end_inclusive=True))
         .groupBy("l_returnflag", "l_linestatus")
         .agg(
-            M.exact_sum(M.quantity("l_quantity")).alias("sum_qty"),
+            M.sum_of(M.quantity("l_quantity")).alias("sum_qty"),
             M.sum_money("l_extendedprice").alias("sum_base_price"),
-            M.exact_sum(M.revenue()).alias("sum_disc_price"),
-            M.exact_sum(M.charge()).alias("sum_charge"),
-            M.mean("l_quantity", M.QUANTITY).alias("avg_qty"),
+            M.sum_of(M.revenue()).alias("sum_disc_price"),
+            M.sum_of(M.charge()).alias("sum_charge"),
+            M.mean("l_quantity").alias("avg_qty"),
             M.mean("l_extendedprice").alias("avg_price"),
-            M.mean("l_discount", M.RATE).alias("avg_disc"),
+            M.mean("l_discount").alias("avg_disc"),
             F.count(F.lit(1)).alias("count_order"),
         )
         .orderBy("l_returnflag", "l_linestatus")
@@ -101,7 +101,7 @@ def shipping_priority(flat: DataFrame, segment: str = "BUILDING", date: DateLike
         flat.where((F.col("c_mktsegment") == segment) & od.isNotNull() & (od < F.lit(d))
                    & text_date_in("l_shipdate", d, None, start_inclusive=False))
         .groupBy("o_orderkey", od.alias("o_orderdate"), "o_shippriority")
-        .agg(M.exact_sum(M.revenue()).alias("revenue"))
+        .agg(M.sum_of(M.revenue()).alias("revenue"))
         .orderBy(F.col("revenue").desc(), F.col("o_orderdate").asc(), F.col("o_orderkey").asc())
         .limit(k)
         .select("o_orderkey", "revenue", "o_orderdate", "o_shippriority")
@@ -156,7 +156,7 @@ def supplier_volume(flat: DataFrame, region: str = "ASIA", start: DateLike = "19
     return (
         flat.where((F.col("s_region") == region) & order_date_in(start, add_years(start, 1)))
         .groupBy("s_nation")
-        .agg(M.exact_sum(M.revenue()).alias("revenue"))
+        .agg(M.sum_of(M.revenue()).alias("revenue"))
         .orderBy(F.col("revenue").desc(), F.col("s_nation").asc())
     )
 
@@ -179,16 +179,16 @@ def revenue_change(flat: DataFrame, start: DateLike = "1994-01-01", discount: st
                    band: str = "0.01", max_quantity: int = 24) -> DataFrame:
     """Revenue a discount band earned on small shipments in one year.
 
-    The band is computed in exact decimals, so 0.06 +/- 0.01 includes both
-    0.05 and 0.07.
+    The bounds are worked out in decimals and then compared as doubles, so
+    0.06 +/- 0.01 includes both 0.05 and 0.07 but not 0.07004.
     """
-    lo, hi = Decimal(discount) - Decimal(band), Decimal(discount) + Decimal(band)
+    lo, hi = float(Decimal(discount) - Decimal(band)), float(Decimal(discount) + Decimal(band))
     disc = M.rate("l_discount")
     return (
         flat.where(text_date_in("l_shipdate", start, add_years(start, 1))
                    & disc.between(F.lit(lo), F.lit(hi))
                    & (F.col("l_quantity") < max_quantity))
-        .agg(M.exact_sum(M.discount_amount()).alias("revenue"))
+        .agg(M.sum_of(M.discount_amount()).alias("revenue"))
     )
 
 
@@ -200,7 +200,7 @@ REVENUE_CHANGE_SQL = with_flat(f"""
 SELECT sum(l_extendedprice * l_discount) AS revenue
 FROM flat
 WHERE {sql_date('l_shipdate')} >= DATE '1994-01-01' AND {sql_date('l_shipdate')} < DATE '1995-01-01'
-  AND l_discount::DECIMAL(9,4) BETWEEN 0.05 AND 0.07 AND l_quantity < 24""")
+  AND l_discount BETWEEN 0.05::DOUBLE AND 0.07::DOUBLE AND l_quantity < 24""")
 
 
 # --------------------------------------------------------------------------- volume shipping
@@ -210,7 +210,7 @@ def volume_shipping(flat: DataFrame, first: str = "FRANCE", second: str = "GERMA
     return (
         flat.where(nation_pair(first, second))
         .groupBy("s_nation", "c_nation", F.year(as_date("l_shipdate")).alias("l_year"))
-        .agg(M.exact_sum(M.revenue()).alias("revenue"))
+        .agg(M.sum_of(M.revenue()).alias("revenue"))
         .orderBy(F.col("s_nation").asc_nulls_first(), F.col("c_nation").asc_nulls_first(),
                  F.col("l_year").asc_nulls_first())
     )
@@ -269,7 +269,7 @@ def product_profit(flat: DataFrame, word: str = "green") -> DataFrame:
     return (
         flat.where(F.col("p_name").contains(word))
         .groupBy("s_nation", F.year(order_date()).alias("o_year"))
-        .agg(M.exact_sum(M.profit()).alias("sum_profit"))
+        .agg(M.sum_of(M.profit()).alias("sum_profit"))
         .orderBy(F.col("s_nation").asc_nulls_first(), F.col("o_year").asc_nulls_first())
     )
 
@@ -296,7 +296,7 @@ def returned_items(flat: DataFrame, start: DateLike = "1993-10-01", months: int
     return (
         flat.where(order_date_in(start, add_months(start, months)) & (F.col("l_returnflag") == "R"))
         .groupBy(*RETURNED_ITEMS_KEYS)
-        .agg(M.exact_sum(M.revenue()).alias("revenue"))
+        .agg(M.sum_of(M.revenue()).alias("revenue"))
         .orderBy(F.col("revenue").desc(), *[F.col(c).asc_nulls_first() for c in RETURNED_ITEMS_KEYS])
     )
 
@@ -322,7 +322,7 @@ def slice_measures() -> list[Column]:
         F.count(F.lit(1)).alias("count_order"),
         M.sum_money("l_extendedprice").alias("s"),
         F.max("ps_supplycost").alias("m"),
-        M.mean("ps_availqty", "decimal(20,0)").alias("a"),
+        M.mean("ps_availqty").alias("a"),
         F.count_distinct("o_orderkey").alias("distinct_orders"),
     ]
 
@@ -438,7 +438,7 @@ def supplier_volume_skew(lineitem: DataFrame, k: int = 20) -> DataFrame:
     total = lines.agg(F.count(F.lit(1))).scalar()
     top = (
         lines.groupBy("l_suppkey")
-        .agg(F.count(F.lit(1)).alias("lines"), M.exact_sum(M.revenue()).alias("revenue"))
+        .agg(F.count(F.lit(1)).alias("lines"), M.sum_of(M.revenue()).alias("revenue"))
         .orderBy(F.col("lines").desc(), F.col("l_suppkey").asc())
         .limit(k)
     )
