@@ -38,11 +38,12 @@ def as_binary(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
 
 
 def by_size(column: str, work: Callable[[pa.RecordBatch], pa.RecordBatch | None],
-            limit: int = BATCH_BYTES) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+            limit: int = BATCH_BYTES, after: Callable[[], None] = lambda: None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A ``mapInArrow`` function that calls ``work`` on slices holding about ``limit`` bytes of ``column``.
 
     A row is never divided: a longer text is a slice of its own. This bounds
-    the memory of a task by the larger of ``limit`` and the longest text.
+    the memory of a task by the larger of ``limit`` and the longest text. ``after``
+    runs at the end of the task; Python workers live on, so it should free tables.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -52,6 +53,7 @@ def by_size(column: str, work: Callable[[pa.RecordBatch], pa.RecordBatch | None]
             for start, end in zip(edges, edges[1:]):
                 if end > start and (out := work(batch.slice(start, end - start))) is not None:
                     yield out
+        after()
     return run
 
 
@@ -63,7 +65,7 @@ class EncodedWords:
     when it holds more than ``limit`` words, which bounds its memory.
     """
 
-    def __init__(self, encode: Callable[[list], list[bytes]], limit: int = 400_000):
+    def __init__(self, encode: Callable[[list], list[bytes]], limit: int = 150_000):
         self.encode, self.limit, self.known = encode, limit, {}
 
     def join(self, texts: list[list]) -> list[bytes]:

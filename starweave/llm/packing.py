@@ -54,6 +54,10 @@ class WordTokenizer:
         self.parts: dict[str, bytes] = {}
         self.words = EncodedWords(self._encoded)
 
+    def forget(self) -> None:
+        """Free the words and parts met so far."""
+        self.parts, self.words.known = {}, {}
+
     def _part(self, part: str) -> bytes:
         if part not in self.parts:
             ids = [t.id for t in self.model.tokenize(part.translate(self.visible))]
@@ -105,7 +109,8 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, size: in
         return pa.RecordBatch.from_arrays(
             [pa.array(c, pa.int64()) for c in zip(*rows)], [f.split()[0] for f in PIECES.split(", ")])
 
-    return docs.select("doc_id", "text").mapInArrow(by_size("text", work), PIECES)
+    return docs.select("doc_id", "text").mapInArrow(
+        by_size("text", work, 2_000_000, lambda: _tokenizer(name).forget()), PIECES)
 
 
 def _fill(lengths: list[int], room: int) -> list[int]:

@@ -212,7 +212,7 @@ def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
         ], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        by_size("text", work), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+        by_size("text", work, after=lambda: _codec(name).words.known.clear()), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def encode_documents_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -60,19 +60,19 @@ class TermPairs:
             most_terms: int = 20_000, steps: int = 300, rate: float = 0.05, decay: float = 1e-4) -> TermPairs:
         """Fit on the distinct terms of each document and its label of 0 or 1."""
         n, share = len(labels), float(labels.mean()) if len(labels) else 0.0
-        rows = np.repeat(np.arange(n), [len(d) for d in documents])
-        found, columns = np.unique(np.concatenate([*documents, np.zeros(0, np.uint32)]), return_inverse=True)
+        found = np.unique(np.concatenate([*documents, np.zeros(0, np.uint32)]))
         if not 0 < share < 1:
             return cls(found[:0], 30.0 * (2 * share - 1), np.zeros(0), np.zeros((0, factors)))
-        seen = np.bincount(columns, minlength=len(found))
-        toxic = np.bincount(columns, labels[rows], len(found))
+        seen, toxic = np.zeros(len(found), np.float32), np.zeros(len(found), np.float32)
+        for document, label in zip(documents, labels):
+            at = np.searchsorted(found, document)
+            seen[at] += 1
+            toxic[at] += label
         errors = np.abs(toxic - share * seen) / np.sqrt(seen * share * (1 - share))
-        kept = np.sort(np.argsort(-errors, kind="stable")[:most_terms])
-        kept = kept[(errors[kept] >= least_errors) & (seen[kept] >= 3)]
-        place = np.full(len(found), -1)
-        place[kept] = np.arange(len(kept))
-        inside = place[columns] >= 0
-        rows, columns = rows[inside], place[columns[inside]]
+        likely = np.flatnonzero((errors >= least_errors) & (seen >= 3))
+        kept = np.sort(likely[np.argsort(-errors[likely], kind="stable")[:most_terms]])
+        columns = [np.searchsorted(found[kept], d[np.isin(d, found[kept])]) for d in documents]
+        rows, columns = np.repeat(np.arange(n), [len(c) for c in columns]), np.concatenate(columns)
         model = cls(found[kept], float(np.log(share / (1 - share))), np.zeros(len(kept)),
                     np.random.default_rng(0).normal(0, 0.01, (len(kept), factors)))
         values = [np.array([model.bias]), model.weights, *np.ascontiguousarray(model.factors.T)]

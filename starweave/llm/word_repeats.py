@@ -107,7 +107,7 @@ class WordWindows:
 
 def repeated_words(docs: DataFrame, length: int = 35) -> DataFrame:
     """Runs of all windows that occur more than once, as rows of doc_id, version and runs."""
-    spark, texts, limit = docs.sparkSession, identified(docs), 2_000_000
+    spark, texts, limit = docs.sparkSession, identified(docs), 1_000_000
     analyse = WordWindows(length)
     verdicts = judged(anchor_rows(texts, analyse, limit)).dropDuplicates(["doc_id", "version"])
 
