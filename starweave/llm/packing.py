@@ -52,7 +52,7 @@ class WordTokenizer:
         self.split = regex.compile(
             r" |'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\t-\r \x85\xa0\p{L}\p{N}]+").findall
         self.parts: dict[str, bytes] = {}
-        self.words = EncodedWords(self._encoded)
+        self.words = EncodedWords(self._encoded, 400_000)
 
     def forget(self) -> None:
         """Free the words and parts met so far."""
@@ -110,7 +110,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, size: in
             [pa.array(c, pa.int64()) for c in zip(*rows)], [f.split()[0] for f in PIECES.split(", ")])
 
     return docs.select("doc_id", "text").mapInArrow(
-        by_size("text", work, 2_000_000, lambda: _tokenizer(name).forget()), PIECES)
+        by_size("text", work, after=lambda: _tokenizer(name).forget()), PIECES)
 
 
 def _fill(lengths: list[int], room: int) -> list[int]:
