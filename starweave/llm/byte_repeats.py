@@ -7,6 +7,10 @@ last byte to the first: each round puts one symbol in front of every context's
 suffix, moves the suffixes to their new order by a stable sort on that symbol, and
 updates the common prefixes of neighbours from the least ones between them. A
 suffix that shares a whole window's length with a neighbour is a repeat, byte for byte.
+
+An anchor may have any number of contexts, such as those around a passage that half the
+corpus quotes. A crowd is dealt into shares that are sorted apart. Each share then sends on
+one window of each kind it met, and these are compared between shares by hash.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.llm.arrays import by_size, offsets, spans
+from starweave.llm.arrays import as_binary, by_size, offsets, spans
 from starweave.llm.repeats import (
     OPEN, PARTNER, REPEATED, ROWS, Anchored, RangeHash, anchor_rows, as_runs, covered, identified, judged, renumbered,
     same_row, with_runs,
@@ -24,6 +28,8 @@ from starweave.llm.repeats import (
 from starweave.workspace import fresh_dir
 
 LIMIT = 1_000_000
+#: Contexts of one anchor that are sorted together.
+CROWD = 20_000
 #: A 64-bit number for each byte value.
 _UNITS = np.random.default_rng(7).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -85,8 +91,11 @@ def repeated_columns(rows: np.ndarray, before: np.ndarray, after: np.ndarray, le
     return (out & (outside >= before) & (outside + length <= width - after)).T
 
 
-def repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
-    """Runs of all windows that occur more than once, as rows of doc_id, version and runs."""
+def repeated_bytes(docs: DataFrame, length: int = 400, crowd: int = CROWD) -> DataFrame:
+    """Runs of all windows that occur more than once, as rows of doc_id, version and runs.
+
+    ``crowd`` bounds the memory of a task, not the result.
+    """
     spark, texts, analyse = docs.sparkSession, identified(docs), ByteWindows(length)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     room, width = length - analyse.inner, 2 * length - analyse.inner
@@ -113,33 +122,90 @@ def repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
              pa.concat_arrays([none.cast(pa.binary()), pa.array(around, pa.binary())])],
             ["doc_id", "version", "runs", "anchor", "place", "around"])
 
-    def compare(batches):
-        batches = [b for b in batches if len(b)]
-        if not batches:
-            return
-        table = pa.Table.from_batches(batches)
+    def sort(table: pa.Table) -> pa.RecordBatch:
+        """Runs proven among these contexts, and the windows that other shares of their anchor must know."""
         place, around = table.column("place").to_numpy(), table.column("around").to_pylist()
         before = np.maximum(room - place, 0)
         after = width - before - np.array([len(a) for a in around])
         rows = np.frombuffer(b"".join(bytes(b) + a + bytes(c) for b, a, c in zip(before, around, after)), np.uint8)
-        row, column = np.nonzero(repeated_columns(rows.reshape(-1, width), before, after, length))
+        rows = rows.reshape(-1, width)
+        repeated = repeated_columns(rows, before, after, length)
+        row, column = np.nonzero(repeated)
         runs = as_runs(place[row] - room + column, row, len(place))
-        yield pa.RecordBatch.from_arrays(
-            [table.column("doc_id").combine_chunks(), table.column("version").combine_chunks(), runs],
-            ["doc_id", "version", "runs"])
 
-    path = fresh_dir(spark, "contexts")
+        divided, at = np.flatnonzero(table.column("shares").to_numpy() > 1), np.arange(room + 1)
+        keys, step = np.zeros((len(divided), room + 1), np.uint64), max(1, LIMIT // width)
+        for first in range(0, len(divided), step):
+            some = rows[divided[first:first + step]]
+            begin = np.arange(len(some))[:, None] * width + at
+            # One window may lie in the contexts of several anchors, but never in the same column.
+            keys[first:first + step] = RangeHash(_UNITS[some.ravel()])(begin, begin + length) + at.astype(np.uint64)
+        sent = (at >= before[divided, None]) & (at + length <= width - after[divided, None])
+        known = np.flatnonzero(repeated[divided])
+        sent.reshape(-1)[known] = False
+        sent.reshape(-1)[known[np.unique(keys.reshape(-1)[known], return_index=True)[1]]] = True
+        row, column = np.nonzero(sent)
+        counts = np.zeros(len(place), np.int64)
+        counts[divided] = np.count_nonzero(sent, axis=1)
+        return pa.RecordBatch.from_arrays(
+            [*(table.column(c).combine_chunks() for c in ("doc_id", "version", "place")), runs,
+             as_binary(keys[row, column], counts),
+             as_binary((place[divided][row] - room + column).astype("<i4"), counts)],
+            ["doc_id", "version", "place", "runs", "keys", "starts"])
+
+    def compare(batches):
+        """Sort whole shares together, about as many contexts at a time as a crowd has."""
+        held, count = [], 0
+        for batch in batches:
+            held.append(batch)
+            count += len(batch)
+            if count >= crowd:
+                table = pa.Table.from_batches(held)
+                anchor, share = (table.column(c).to_numpy() for c in ("anchor", "share"))
+                new = np.flatnonzero((anchor[1:] != anchor[:-1]) | (share[1:] != share[:-1]))
+                if len(new):
+                    yield sort(table.slice(0, int(new[-1]) + 1))
+                    held = table.slice(int(new[-1]) + 1).to_batches()
+                    count = sum(map(len, held))
+        if count:
+            yield sort(pa.Table.from_batches(held))
+
+    def told(batches):
+        """Runs of the windows that another share has too."""
+        for batch in batches:
+            verdict, starts = (np.frombuffer(b"".join(batch.column(c).to_pylist()), kind)
+                               for c, kind in (("verdicts", np.uint8), ("starts", "<i4")))
+            row = np.repeat(np.arange(len(batch)), [len(v) for v in batch.column("verdicts").to_pylist()])
+            yes = verdict >= REPEATED
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("text_version"), as_runs(starts[yes], row[yes], len(batch))],
+                ["doc_id", "version", "runs"])
+
+    path, sorted_path = fresh_dir(spark, "contexts"), fresh_dir(spark, "sorted-contexts")
     same_row(texts, verdicts).mapInArrow(
         by_size("text", look, LIMIT),
         f"{ROWS}, runs binary, anchor long, place long, around binary").write.parquet(path)
     looked = spark.read.parquet(path)
-    sorted_ = looked.where("anchor is not null").drop("runs").repartition(parts, "anchor").mapInArrow(
-        compare, f"{ROWS}, runs binary")
-    return looked.where("runs is not null").select("doc_id", "version", "runs").unionByName(sorted_).where(
-        "octet_length(runs) > 0")
-
-
-def keep_unrepeated(docs: DataFrame, length: int = 400) -> DataFrame:
+    contexts = looked.where("anchor is not null").drop("runs")
+    crowds = contexts.groupBy(F.col("anchor").alias("_anchor")).agg(
+        F.ceil(F.count("*") / crowd).alias("_shares")).where("_shares > 1")
+    shares = F.coalesce(F.col("_shares"), F.lit(1))
+    (contexts.join(crowds, F.col("anchor") == F.col("_anchor"), "left")
+     .withColumn("shares", shares).withColumn("share", F.pmod(F.xxhash64("doc_id", "version", "place"), shares))
+     .drop("_anchor", "_shares").repartition(parts, "anchor", "share").sortWithinPartitions("anchor", "share")
+     .mapInArrow(compare, f"{ROWS}, place long, runs binary, keys binary, starts binary").write.parquet(sorted_path))
+    found = spark.read.parquet(sorted_path)
+    # A context is told apart from others of its text by its place.
+    asked = found.where("octet_length(keys) > 0").select(
+        "doc_id", F.xxhash64("version", "place").alias("version"), F.col("version").alias("text_version"),
+        "keys", "starts")
+    answers = judged(asked.select("doc_id", "version", "keys", F.col("keys").alias("contexts")))
+    across = same_row(asked, answers.dropDuplicates(["doc_id", "version"])).mapInArrow(told, f"{ROWS}, runs binary")
+    proven = looked.where("runs is not null").unionByName(found, allowMissingColumns=True)
+    return proven.select("doc_id", "version", "runs").unionByName(across).where("octet_length(runs) > 0")
+
+
+def keep_unrepeated(docs: DataFrame, length: int = 400, crowd: int = CROWD) -> DataFrame:
     """Take every byte out that lies in a string of ``length`` bytes with another occurrence.
 
     Texts are UTF-8 bytes; a string never crosses texts. Returns doc_id, n_bytes,
@@ -160,7 +226,7 @@ def keep_unrepeated(docs: DataFrame, length: int = 400) -> DataFrame:
             [batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 3 + [pa.binary()]))],
             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return with_runs(docs, repeated_bytes(docs, length)).mapInArrow(
+    return with_runs(docs, repeated_bytes(docs, length, crowd)).mapInArrow(
         by_size("text", cut), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

@@ -143,6 +143,18 @@ def test_byte_strings_match_brute_force(docs, texts, none, length):
     assert byte_repeats.keep_unrepeated(none).count() == 0
 
 
+@pytest.mark.parametrize("crowd", [4, 1000])
+def test_a_passage_quoted_by_a_crowd_matches_brute_force(spark, crowd):
+    rng = random.Random(5)
+    edge = lambda: "".join(rng.choice("ab") for _ in range(rng.randrange(12)))
+    passage = "".join(rng.choice("cdefgh") for _ in range(90))
+    data = [(edge() + passage[:rng.choice([70, 90])] + edge()).encode() for _ in range(150)]
+    want = {i: np.frombuffer(b, np.uint8)[~g].tobytes() for i, (b, g) in enumerate(zip(data, repeated(data, 60)))}
+    docs = spark.createDataFrame([(i, b.decode()) for i, b in enumerate(data)], "doc_id long, text string")
+    got = {r.doc_id: bytes(r.kept) for r in byte_repeats.keep_unrepeated(docs, 60, crowd).collect()}
+    assert got == want and len(set(want.values())) > 5
+
+
 def test_repeated_rows_are_repeats_of_each_other(spark):
     text = " ".join(f"w{i}" for i in range(100))
     twice = spark.createDataFrame([(7, text), (7, text), (None, "short"), (8, None)], "doc_id long, text string")
