@@ -197,3 +197,35 @@ def audit_joins(star: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def lost_lines(star: dict[str, DataFrame]) -> DataFrame:
+    """Order lines that yield no flat row, each with the first join that loses it as ``reason``.
+
+    Every table is reduced to one row per key first, so no line is multiplied.
+    """
+    places = geo(star["nation"], star["region"], "g").select(F.col("g_nationkey_").alias("_nation")).distinct()
+
+    def placed(df: DataFrame, key: str, nation: str, name: str) -> DataFrame:
+        """Each key, and whether any of its rows has a known nation and region."""
+        return df.join(places, F.col(nation) == F.col("_nation"), "left").groupBy(F.col(key).alias(f"_{name}")).agg(
+            F.max(F.col("_nation").isNotNull()).alias(f"_{name}_placed"))
+
+    customers = placed(star["customer"], "c_custkey", "c_nationkey", "customer")
+    suppliers = placed(star["supplier"], "s_suppkey", "s_nationkey", "supplier")
+    orders = (star["orders"].join(customers, F.col("o_custkey") == F.col("_customer"), "left")
+              .groupBy(F.col("o_orderkey").alias("_order"))
+              .agg(F.max(F.col("_customer").isNotNull()).alias("_customer_known"),
+                   F.max(F.coalesce("_customer_placed", F.lit(False))).alias("_customer_placed")))
+    parts = star["part"].select(F.col("p_partkey").alias("_part")).distinct()
+    offers = star["partsupp"].select(F.col("ps_partkey").alias("_offer"), F.col("ps_suppkey").alias("_by")).distinct()
+    reason = (F.when(F.col("_order").isNull(), "order").when(F.col("_part").isNull(), "part")
+              .when(F.col("_supplier").isNull(), "supplier").when(F.col("_offer").isNull(), "offer")
+              .when(~F.col("_supplier_placed"), "supplier_nation").when(~F.col("_customer_known"), "customer")
+              .when(~F.col("_customer_placed"), "customer_nation"))
+    return (star["lineitem"].join(parts, F.col("l_partkey") == F.col("_part"), "left")
+            .join(suppliers, F.col("l_suppkey") == F.col("_supplier"), "left")
+            .join(offers, (F.col("l_partkey") == F.col("_offer")) & (F.col("l_suppkey") == F.col("_by")), "left")
+            .join(orders, F.col("l_orderkey") == F.col("_order"), "left")
+            .withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .select("l_orderkey", "l_linenumber", "l_partkey", "l_suppkey", "l_extendedprice", "reason"))

@@ -23,13 +23,14 @@ Storage is plain Parquet, one folder per segment (``segment=YYYY-MM``):
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starweave.functions.dates import in_intervals, segment_of
+from starweave.functions.dates import in_intervals, segment_of, to_pydate
 from starweave.operators.ordering import with_position
 from starweave.workspace import list_subfolders
 
@@ -134,13 +135,28 @@ def write_shards(df: DataFrame, path: str, shard_col: str = "shard") -> None:
 
 # --------------------------------------------------------------------------- queries
 
+def within(rollup: DataFrame, time_col: str, intervals: Sequence[tuple]) -> DataFrame:
+    """Rows in half-open intervals of days. Of a stored rollup, only segments that can hold them are read.
+
+    Segment names begin with the month, so they compare with dates as text.
+    """
+    kept = rollup.where(in_intervals(time_col, intervals))
+    if SEGMENT not in rollup.columns:
+        return kept
+    read = F.lit(False)
+    for start, end in intervals:
+        last = to_pydate(end) - dt.timedelta(days=1)
+        read = read | F.col(SEGMENT).between(to_pydate(start).isoformat()[:7], last.isoformat())
+    return kept.where(read)
+
+
 def timeseries(rollup: DataFrame, time_col: str, bucket: Callable[[Column], Column],
                aggregations: Mapping[str, Column], intervals: Sequence[tuple] | None = None) -> DataFrame:
     """Metrics per time bucket with no dimensions, over half-open intervals.
 
     A row in overlapping intervals counts once. Buckets with no rows are absent.
     """
-    src = rollup.where(in_intervals(time_col, intervals)) if intervals else rollup
+    src = within(rollup, time_col, intervals) if intervals else rollup
     return (src.groupBy(bucket(F.col(time_col)).alias("bucket"))
                .agg(*[e.alias(n) for n, e in aggregations.items()])
                .orderBy("bucket"))
@@ -153,9 +169,7 @@ def group_by(rollup: DataFrame, time_col: str, *, intervals: Sequence[tuple] | N
              limit: int | None = None, output: Sequence[str] | None = None) -> DataFrame:
     """Interval, filter, grouping by time bucket and dimensions, aggregates,
     post-aggregates, sort and limit, applied in that order."""
-    src = rollup
-    if intervals:
-        src = src.where(in_intervals(time_col, intervals))
+    src = within(rollup, time_col, intervals) if intervals else rollup
     if where is not None:
         src = src.where(where)
     keys = ([bucket(F.col(time_col)).alias("bucket")] if bucket else []) + [
@@ -178,27 +192,23 @@ def freshness(rollup: DataFrame, time: Column) -> DataFrame:
 
 
 def profile(rollup: DataFrame, segment: Column, columns: Sequence[str] | None = None,
-            rsd: float = 0.01, merged_name: str = "merged") -> DataFrame:
+            merged_name: str = "merged") -> DataFrame:
     """Column profile per segment plus one merged set over the whole rollup:
     type, rows, nulls and estimated distinct values.
 
-    Both levels come from one pass with grouping sets; the merged distinct
-    counts are recomputed from the data, never added up. Distinct values are
-    HyperLogLog estimates with relative standard deviation ``rsd``.
+    One pass makes a sketch of each column and segment; the merged estimates come
+    from the union of these sketches. Their standard error is 0.8 percent.
     """
     cols = list(columns or rollup.columns)
     types = {f.name: f.dataType.simpleString() for f in rollup.schema.fields}
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count(F.col(c)).alias(f"_nn{i}"))
-        aggs.append(F.approx_count_distinct(F.col(c), rsd).alias(f"_cd{i}"))
-    grouped = rollup.select(segment.alias("_seg"), *cols).rollup("_seg").agg(
-        F.grouping("_seg").alias("_g"), *aggs)
-    per_col = F.array(*[
-        F.struct(F.lit(c).alias("column"), F.lit(types[c]).alias("type"),
-                 (F.col("_rows") - F.col(f"_nn{i}")).alias("nulls"), F.col(f"_cd{i}").alias("cardinality"))
-        for i, c in enumerate(cols)
-    ])
-    seg = F.when(F.col("_g") == 1, F.lit(merged_name)).otherwise(F.col("_seg"))
-    return grouped.select(seg.alias("segment"), F.col("_rows").alias("rows"), F.inline(per_col)).select(
-        "segment", "column", "type", "rows", "nulls", "cardinality")
+    sketch = lambda c: F.hll_sketch_agg(F.when(F.col(c).isNotNull(), F.xxhash64(c)), 14)
+    grouped = rollup.groupBy(segment.alias("_seg")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.struct(F.lit(c).alias("column"), F.lit(types[c]).alias("type"), F.count_if(F.col(c).isNull()).alias("nulls"),
+                   sketch(c).alias("sketch")).alias(f"_c{i}") for i, c in enumerate(cols)])
+    each = grouped.select("_seg", "rows", F.inline(F.array(*[f"_c{i}" for i in range(len(cols))])))
+    return (each.withColumn("segment", F.explode(F.array("_seg", F.lit(merged_name))))
+            .groupBy("segment", "column", "type")
+            .agg(F.sum("rows").alias("rows"), F.sum("nulls").alias("nulls"),
+                 F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("cardinality"))
+            .select("segment", "column", "type", "rows", "nulls", "cardinality"))

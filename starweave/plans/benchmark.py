@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starweave.plans import reports, slices
@@ -62,3 +63,15 @@ def run_rounds(spark: SparkSession, base_dir: str, rounds: int = 3) -> DataFrame
 
 def run_rounds_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_rounds(spark, base_dir)
+
+
+def summarize_rounds(spark: SparkSession, base_dir: str, rounds: int = 6) -> DataFrame:
+    """Average, shortest and longest time of each slice over ``rounds`` rounds, in milliseconds."""
+    ms = F.col("seconds") * 1000
+    return run_rounds(spark, base_dir, rounds).groupBy("query").agg(
+        F.count(F.lit(1)).cast("int").alias("rounds"), F.max("rows").alias("result_rows"),
+        F.avg(ms).alias("avg_ms"), F.min(ms).alias("min_ms"), F.max(ms).alias("max_ms"))
+
+
+def summarize_rounds_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return summarize_rounds(spark, base_dir)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starweave.functions.dates import DateLike, in_intervals, utc_day, utc_floor
@@ -262,3 +262,45 @@ ranked AS (
   SELECT day, (row_number() OVER (PARTITION BY day ORDER BY edits DESC, added DESC, page ASC NULLS LAST))::INT AS rank,
          page, edits, added FROM per_page)
 SELECT * FROM ranked WHERE rank <= 10"""
+
+
+# --------------------------------------------------------------------------- sessions
+
+def edit_sessions(feed: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Each user's edits in sessions; an edit ``gap_seconds`` or more after the last starts a new one.
+
+    One user may hold most of the edits, so edits are ordered within a user's hour.
+    What an hour needs from earlier ones, the last edit and the last session start,
+    is carried over between hours, of which a user has few.
+    """
+    hour, carried = ["user", "_hour"], Window.partitionBy("user").orderBy("_hour")
+    edits = (EF.valid_records(feed).where(F.col("user").isNotNull()).dropDuplicates(["payload"])
+             .select("user", "event_time", "page", "added", "deleted", utc_floor("event_time", 3600).alias("_hour")))
+    inside = Window.partitionBy(*hour).orderBy("event_time")
+    ends = edits.groupBy(*hour).agg(F.max("event_time").alias("_end")).select(
+        *hour, F.lag("_end").over(carried).alias("_earlier"))
+    previous = F.coalesce(F.lag("event_time").over(inside), F.col("_earlier"))
+    pause = F.unix_micros("event_time") - F.unix_micros(previous)
+    begun = edits.join(ends, hour).withColumn(
+        "_start", F.when(F.coalesce(pause >= gap_seconds * 1_000_000, F.lit(True)), F.col("event_time")))
+    starts = begun.groupBy(*hour).agg(F.max("_start").alias("_last")).select(
+        *hour, F.last("_last", ignorenulls=True).over(carried.rowsBetween(Window.unboundedPreceding, -1)).alias("_open"))
+    start = F.coalesce(F.max("_start").over(inside), F.col("_open"))
+    return (begun.join(starts, hour).withColumn("session_start", start).groupBy("user", "session_start")
+            .agg(F.max("event_time").alias("session_end"), F.count(F.lit(1)).alias("edits"),
+                 F.count_distinct("page").alias("pages"), F.sum(F.coalesce("added", F.lit(0.0))).alias("added"),
+                 F.sum(F.coalesce("deleted", F.lit(0.0))).alias("deleted")))
+
+
+def edit_sessions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return edit_sessions(EF.read_feed(spark, base_dir))
+
+
+EDIT_SESSIONS_SQL = PARSED_FEED_SQL + """,
+edit AS (SELECT DISTINCT ON (payload) * FROM valid WHERE "user" IS NOT NULL),
+paused AS (SELECT *, coalesce(event_time - lag(event_time) OVER (PARTITION BY "user" ORDER BY event_time)
+                              >= INTERVAL 30 MINUTE, true) AS new FROM edit),
+numbered AS (SELECT *, sum(new::INT) OVER (PARTITION BY "user" ORDER BY event_time) AS session FROM paused)
+SELECT "user", min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS edits,
+       count(DISTINCT page) AS pages, sum(coalesce(added, 0)) AS added, sum(coalesce(deleted, 0)) AS deleted
+FROM numbered GROUP BY "user", session"""

@@ -20,8 +20,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starweave.functions import measures as M
 from starweave.functions.dates import (
@@ -30,6 +31,7 @@ from starweave.functions.dates import (
 from starweave.operators import rollup as R
 from starweave.plans.reference_sql import sql_date, with_flat
 from starweave.plans.reports import flat_from
+from starweave.sources.delimited import read_delimited
 from starweave.workspace import fresh_dir
 
 # The 36 dimensions of the day rollup, in stored order.
@@ -100,8 +102,34 @@ def ingest_fact_rollup(spark: SparkSession, base_dir: str, path: str | None = No
     return R.read_segments(spark, target, rollup.schema)
 
 
-def fact_rollup_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reported(ingest_fact_rollup(spark, base_dir))
+def stored_rollup(spark: SparkSession, base_dir: str, stored: str | None = None) -> DataFrame:
+    """The rollup stored at ``stored``, or a new one from the extracts when no path is given."""
+    if stored is None:
+        return ingest_fact_rollup(spark, base_dir)
+    kept = [f for f in spark.read.parquet(stored).schema.fields if f.name != R.SEGMENT]
+    return R.read_segments(spark, stored, T.StructType(kept))
+
+
+def ingest_flat_text(spark: SparkSession, folder: str, schema: T.StructType, path: str | None = None,
+                     interval: tuple[DateLike, DateLike] = DEFAULT_INTERVAL, ignore_invalid: bool = False,
+                     replace: bool = False) -> DataFrame:
+    """Build and store the day rollup from exported flat text, the ``part*`` files of ``folder``.
+
+    A record with another number of fields, or with a value that its column's type
+    cannot read, fails the job; with ``ignore_invalid`` it is left out. Empty text is null.
+    """
+    rows = read_delimited(spark, folder, schema, path_glob="part*",
+                          mode="DROPMALFORMED" if ignore_invalid else "FAILFAST", whole_records=True)
+    # The reader stops at the first filtered field, so filters must not reach it: they apply to nullif(...).
+    flat = rows.select(*[F.nullif(f.name, F.lit("")).alias(f.name) if isinstance(f.dataType, T.StringType)
+                         else F.col(f.name) for f in schema.fields])
+    rollup, target = build_fact_rollup(flat, interval), path or fresh_dir(spark, "text-rollup")
+    R.write_segments(rollup, target, TIME, replace=replace)
+    return reported(R.read_segments(spark, target, rollup.schema))
+
+
+def fact_rollup_job(spark: SparkSession, base_dir: str, stored: str | None = None) -> DataFrame:
+    return reported(stored_rollup(spark, base_dir, stored))
 
 
 _DIMS_SQL = ", ".join(FACT_DIMENSIONS)
@@ -176,8 +204,8 @@ def rollup_pricing_summary(rollup: DataFrame, start: DateLike = "1993-01-01", en
                .limit(limit))
 
 
-def rollup_pricing_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rollup_pricing_summary(ingest_fact_rollup(spark, base_dir))
+def rollup_pricing_summary_job(spark: SparkSession, base_dir: str, stored: str | None = None) -> DataFrame:
+    return rollup_pricing_summary(stored_rollup(spark, base_dir, stored))
 
 
 _PRICING_SQL_MEASURES = """
@@ -211,8 +239,8 @@ def rollup_pricing_monthly(rollup: DataFrame, start: DateLike = "1993-01-01", en
                .limit(limit))
 
 
-def rollup_pricing_monthly_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rollup_pricing_monthly(ingest_fact_rollup(spark, base_dir))
+def rollup_pricing_monthly_job(spark: SparkSession, base_dir: str, stored: str | None = None) -> DataFrame:
+    return rollup_pricing_monthly(stored_rollup(spark, base_dir, stored))
 
 
 ROLLUP_PRICING_MONTHLY_SQL = with_rollup(f"""
@@ -241,8 +269,8 @@ def rollup_shipping_priority(rollup: DataFrame, segment: str = "BUILDING", date:
                       F.col("_d").cast("double").alias("l_discount"), F.col("_rev").cast("double").alias("revenue"))
 
 
-def rollup_shipping_priority_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rollup_shipping_priority(ingest_fact_rollup(spark, base_dir))
+def rollup_shipping_priority_job(spark: SparkSession, base_dir: str, stored: str | None = None) -> DataFrame:
+    return rollup_shipping_priority(stored_rollup(spark, base_dir, stored))
 
 
 ROLLUP_SHIPPING_PRIORITY_SQL = with_rollup("""
@@ -258,12 +286,12 @@ GROUP BY 1, 2, 3 ORDER BY revenue DESC, o_orderdate, o_orderkey LIMIT 10""")
 
 def rollup_order_totals(rollup: DataFrame, start: DateLike = "1993-01-01", end: DateLike = "1998-01-01") -> DataFrame:
     """Line count and line-weighted order total over an interval, grain all."""
-    kept = rollup.where((F.col(TIME) >= F.lit(to_pydate(start))) & (F.col(TIME) < F.lit(to_pydate(end))))
+    kept = R.within(rollup, TIME, [(to_pydate(start), to_pydate(end))])
     return kept.agg(F.sum("count").alias("count"), F.sum("o_totalprice").cast("double").alias("o_totalprice"))
 
 
-def rollup_order_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rollup_order_totals(ingest_fact_rollup(spark, base_dir))
+def rollup_order_totals_job(spark: SparkSession, base_dir: str, stored: str | None = None) -> DataFrame:
+    return rollup_order_totals(stored_rollup(spark, base_dir, stored))
 
 
 ROLLUP_ORDER_TOTALS_SQL = with_rollup("""
@@ -285,8 +313,8 @@ def rollup_timeseries(rollup: DataFrame, intervals: Sequence[tuple[DateLike, Dat
     }, ivs)
 
 
-def rollup_timeseries_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rollup_timeseries(ingest_fact_rollup(spark, base_dir))
+def rollup_timeseries_job(spark: SparkSession, base_dir: str, stored: str | None = None) -> DataFrame:
+    return rollup_timeseries(stored_rollup(spark, base_dir, stored))
 
 
 ROLLUP_TIMESERIES_SQL = with_rollup("""
@@ -315,8 +343,8 @@ def rollup_region_years(rollup: DataFrame, region: str = "ASIA", start: DateLike
                       M.ratio(F.col("_p"), F.col("count")).alias("avg_price"))
 
 
-def rollup_region_years_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rollup_region_years(ingest_fact_rollup(spark, base_dir))
+def rollup_region_years_job(spark: SparkSession, base_dir: str, stored: str | None = None) -> DataFrame:
+    return rollup_region_years(stored_rollup(spark, base_dir, stored))
 
 
 ROLLUP_REGION_YEARS_SQL = with_rollup("""
@@ -328,6 +356,27 @@ FROM rollup WHERE day >= DATE '1994-01-01' AND day < DATE '1997-01-01' AND s_reg
 GROUP BY 1, 2 ORDER BY revenue DESC, bucket, s_nation NULLS FIRST LIMIT 25""")
 
 
+def top_values(rollup: DataFrame, dimension: str = "p_type", start: DateLike = "1993-01-01",
+               end: DateLike = "1993-03-01", k: int = 10) -> DataFrame:
+    """The ``k`` values of a dimension with most lines in an interval; ties go by value, null last."""
+    order = [F.col("count").desc(), F.col(dimension).asc_nulls_last()]
+    top = (R.within(rollup, TIME, [(to_pydate(start), to_pydate(end))])
+           .groupBy(dimension).agg(F.sum("count").alias("count")).orderBy(*order).limit(k))
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"),
+                      F.col(dimension).cast("string").alias("value"), "count")
+
+
+def top_values_job(spark: SparkSession, base_dir: str, stored: str | None = None) -> DataFrame:
+    return top_values(stored_rollup(spark, base_dir, stored))
+
+
+TOP_VALUES_SQL = with_rollup("""
+SELECT row_number() OVER (ORDER BY sum(count) DESC, p_type NULLS LAST)::INT AS rank, p_type AS value,
+       sum(count)::BIGINT AS count
+FROM rollup WHERE day >= DATE '1993-01-01' AND day < DATE '1993-03-01'
+GROUP BY p_type ORDER BY 1 LIMIT 10""")
+
+
 # --------------------------------------------------------------------------- metadata
 
 def rollup_freshness(rollup: DataFrame) -> DataFrame:
@@ -335,8 +384,8 @@ def rollup_freshness(rollup: DataFrame) -> DataFrame:
     return R.freshness(rollup, utc_midnight(TIME))
 
 
-def rollup_freshness_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rollup_freshness(ingest_fact_rollup(spark, base_dir))
+def rollup_freshness_job(spark: SparkSession, base_dir: str, stored: str | None = None) -> DataFrame:
+    return rollup_freshness(stored_rollup(spark, base_dir, stored))
 
 
 ROLLUP_FRESHNESS_SQL = with_rollup("SELECT min(day)::TIMESTAMP AS min_time, max(day)::TIMESTAMP AS max_time FROM rollup")
@@ -348,8 +397,8 @@ def rollup_profile(rollup: DataFrame) -> DataFrame:
     return R.profile(shown, segment_of(TIME))
 
 
-def rollup_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rollup_profile(ingest_fact_rollup(spark, base_dir))
+def rollup_profile_job(spark: SparkSession, base_dir: str, stored: str | None = None) -> DataFrame:
+    return rollup_profile(stored_rollup(spark, base_dir, stored))
 
 
 def rollup_reaggregate(rollup: DataFrame) -> DataFrame:
@@ -359,8 +408,8 @@ def rollup_reaggregate(rollup: DataFrame) -> DataFrame:
     return reported(out)
 
 
-def rollup_reaggregate_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rollup_reaggregate(ingest_fact_rollup(spark, base_dir))
+def rollup_reaggregate_job(spark: SparkSession, base_dir: str, stored: str | None = None) -> DataFrame:
+    return rollup_reaggregate(stored_rollup(spark, base_dir, stored))
 
 
 ROLLUP_REAGGREGATE_SQL = with_rollup("""
@@ -381,8 +430,8 @@ def order_cardinality(rollup: DataFrame, rsd: float = 0.005) -> DataFrame:
         F.sum("count").alias("rows"), F.approx_count_distinct("o_orderkey", rsd).alias("count_order"))
 
 
-def order_cardinality_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return order_cardinality(ingest_fact_rollup(spark, base_dir))
+def order_cardinality_job(spark: SparkSession, base_dir: str, stored: str | None = None) -> DataFrame:
+    return order_cardinality(stored_rollup(spark, base_dir, stored))
 
 
 def commit_year_summary(rollup: DataFrame) -> DataFrame:
@@ -393,8 +442,8 @@ def commit_year_summary(rollup: DataFrame) -> DataFrame:
                   .orderBy(F.col("commit_year").asc_nulls_first()))
 
 
-def commit_year_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return commit_year_summary(ingest_fact_rollup(spark, base_dir))
+def commit_year_summary_job(spark: SparkSession, base_dir: str, stored: str | None = None) -> DataFrame:
+    return commit_year_summary(stored_rollup(spark, base_dir, stored))
 
 
 COMMIT_YEAR_SUMMARY_SQL = with_rollup(f"""
@@ -449,7 +498,7 @@ def reconcile_pricing(flat: DataFrame, rollup: DataFrame, start: DateLike = "199
              .groupBy("l_returnflag", "l_linestatus")
              .agg(F.count(F.lit(1)).alias("lines"), F.sum(M.money("l_extendedprice")).alias("_fp"),
                   F.sum(M.charge()).alias("_fc")))
-    r = (rollup.where((F.col(TIME) >= F.lit(to_pydate(start))) & (F.col(TIME) < F.lit(to_pydate(end))))
+    r = (R.within(rollup, TIME, [(to_pydate(start), to_pydate(end))])
                .groupBy(F.col("l_returnflag").alias("_rf"), F.col("l_linestatus").alias("_rs"))
                .agg(F.sum("count").alias("rollup_lines"), F.sum("l_extendedprice").alias("_rp"),
                     (F.sum("l_extendedprice") - F.sum("discount_amount") + F.sum("tax_amount")).alias("_rc")))

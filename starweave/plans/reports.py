@@ -28,9 +28,14 @@ from starweave.plans.reference_sql import sql_date, with_flat
 from starweave.sources.extracts import read_extract, read_star
 
 
-def flat_from(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The flat fact table built from the extracts under ``base_dir``."""
-    return flat_table(read_star(spark, base_dir))
+def flat_from(spark: SparkSession, base_dir: str, orders: Column | None = None) -> DataFrame:
+    """The flat fact table built from the extracts under ``base_dir``.
+
+    ``orders`` filters the orders extract. There the order date is still the stored
+    text, so its bounds reach the scan, which they cannot do from the flat rows.
+    """
+    star = read_star(spark, base_dir)
+    return flat_table(star if orders is None else dict(star, orders=star["orders"].where(orders)))
 
 
 def order_date(col: str = "o_orderdate") -> Column:
@@ -108,8 +113,9 @@ def shipping_priority(flat: DataFrame, segment: str = "BUILDING", date: DateLike
     )
 
 
-def shipping_priority_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return shipping_priority(flat_from(spark, base_dir))
+def shipping_priority_job(spark: SparkSession, base_dir: str, date: DateLike = "1995-03-15") -> DataFrame:
+    ordered = text_date_in("o_orderdate", None, date)
+    return shipping_priority(flat_from(spark, base_dir, ordered), date=date)
 
 
 SHIPPING_PRIORITY_SQL = with_flat(f"""
@@ -136,8 +142,9 @@ def order_priority(flat: DataFrame, start: DateLike = "1993-07-01", months: int
     )
 
 
-def order_priority_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return order_priority(flat_from(spark, base_dir))
+def order_priority_job(spark: SparkSession, base_dir: str, start: DateLike = "1993-07-01", months: int = 3) -> DataFrame:
+    ordered = text_date_in("o_orderdate", start, add_months(start, months))
+    return order_priority(flat_from(spark, base_dir, ordered), start=start, months=months)
 
 
 ORDER_PRIORITY_SQL = with_flat(f"""
@@ -161,8 +168,9 @@ def supplier_volume(flat: DataFrame, region: str = "ASIA", start: DateLike = "19
     )
 
 
-def supplier_volume_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return supplier_volume(flat_from(spark, base_dir))
+def supplier_volume_job(spark: SparkSession, base_dir: str, start: DateLike = "1994-01-01") -> DataFrame:
+    ordered = text_date_in("o_orderdate", start, add_years(start, 1))
+    return supplier_volume(flat_from(spark, base_dir, ordered), start=start)
 
 
 SUPPLIER_VOLUME_SQL = with_flat(f"""
@@ -247,8 +255,10 @@ def market_share(flat: DataFrame, nation: str = "BRAZIL", region: str = "AMERICA
     )
 
 
-def market_share_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return market_share(flat_from(spark, base_dir))
+def market_share_job(spark: SparkSession, base_dir: str, start: DateLike = "1995-01-01",
+                     end: DateLike = "1996-12-31") -> DataFrame:
+    ordered = text_date_in("o_orderdate", start, end, end_inclusive=True)
+    return market_share(flat_from(spark, base_dir, ordered), start=start, end=end)
 
 
 MARKET_SHARE_SQL = with_flat(f"""
@@ -301,8 +311,9 @@ def returned_items(flat: DataFrame, start: DateLike = "1993-10-01", months: int
     )
 
 
-def returned_items_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return returned_items(flat_from(spark, base_dir))
+def returned_items_job(spark: SparkSession, base_dir: str, start: DateLike = "1993-10-01", months: int = 3) -> DataFrame:
+    ordered = text_date_in("o_orderdate", start, add_months(start, months))
+    return returned_items(flat_from(spark, base_dir, ordered), start=start, months=months)
 
 
 RETURNED_ITEMS_SQL = with_flat(f"""
@@ -461,3 +472,67 @@ SELECT row_number() OVER (ORDER BY count(*) DESC, l_suppkey)::INT AS rank, l_sup
 FROM order_line WHERE l_suppkey IS NOT NULL
 GROUP BY l_suppkey ORDER BY lines DESC, l_suppkey LIMIT 20"""
 
+
+# --------------------------------------------------------------------------- waiting suppliers
+
+def waiting_suppliers(lineitem: DataFrame, orders: DataFrame, supplier: DataFrame, status: str = "F") -> DataFrame:
+    """Suppliers who alone were late in a finished order of several suppliers, with their late lines.
+
+    All steps on lines group within an order, so the lines are shuffled once.
+    """
+    late = F.coalesce(as_date("l_receiptdate") > as_date("l_commitdate"), F.lit(False))
+    shares = (lineitem.where(F.col("l_suppkey").isNotNull())
+              .select("l_orderkey", "l_linenumber", "l_suppkey", late.cast("long").alias("late"))
+              .repartition("l_orderkey").dropDuplicates(["l_orderkey", "l_linenumber"])
+              .groupBy("l_orderkey", "l_suppkey").agg(F.sum("late").alias("late")))
+    alone = (shares.groupBy("l_orderkey")
+             .agg(F.count(F.lit(1)).alias("suppliers"), F.count_if(F.col("late") > 0).alias("late_suppliers"),
+                  F.max(F.struct("late", "l_suppkey")).alias("last"))
+             .where((F.col("suppliers") > 1) & (F.col("late_suppliers") == 1)))
+    finished = orders.where(F.col("o_orderstatus") == status).select("o_orderkey")
+    waits = (alone.join(finished, F.col("l_orderkey") == F.col("o_orderkey"), "left_semi")
+             .groupBy(F.col("last.l_suppkey").alias("_supplier")).agg(F.sum("last.late").alias("numwait")))
+    return (supplier.join(waits, F.col("s_suppkey") == F.col("_supplier")).select("s_suppkey", "s_name", "numwait")
+            .orderBy(F.col("numwait").desc(), "s_name", "s_suppkey"))
+
+
+def waiting_suppliers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return waiting_suppliers(*[read_extract(spark, base_dir, t) for t in ("lineitem", "orders", "supplier")])
+
+
+WAITING_SUPPLIERS_SQL = f"""
+WITH line AS (SELECT DISTINCT ON (l_orderkey, l_linenumber) *,
+                     coalesce({sql_date('l_receiptdate')} > {sql_date('l_commitdate')}, false) AS late
+              FROM order_line WHERE l_suppkey IS NOT NULL)
+SELECT s_suppkey, s_name, count(*) AS numwait
+FROM line a JOIN maker ON s_suppkey = l_suppkey
+WHERE late AND l_orderkey IN (SELECT o_orderkey FROM purchase WHERE o_orderstatus = 'F')
+  AND EXISTS (SELECT 1 FROM line b WHERE b.l_orderkey = a.l_orderkey AND b.l_suppkey <> a.l_suppkey)
+  AND NOT EXISTS (SELECT 1 FROM line b WHERE b.l_orderkey = a.l_orderkey AND b.l_suppkey <> a.l_suppkey AND b.late)
+GROUP BY 1, 2 ORDER BY numwait DESC, s_name, s_suppkey"""
+
+
+# --------------------------------------------------------------------------- customer distribution
+
+def customer_distribution(customer: DataFrame, orders: DataFrame, without: str = "%special%requests%") -> DataFrame:
+    """How many customers placed how many orders, none included, leaving out orders by comment."""
+    counted = orders.where(~F.coalesce(F.col("o_comment").like(without), F.lit(False)))
+    placed = counted.groupBy("o_custkey").agg(F.count(F.lit(1)).alias("_orders"))
+    customers = customer.select("c_custkey").distinct()
+    return (customers.join(placed, F.col("c_custkey") == F.col("o_custkey"), "left")
+            .groupBy(F.coalesce("_orders", F.lit(0)).cast("long").alias("c_count"))
+            .agg(F.count(F.lit(1)).alias("custdist"))
+            .orderBy(F.col("custdist").desc(), F.col("c_count").desc()))
+
+
+def customer_distribution_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return customer_distribution(read_extract(spark, base_dir, "customer"), read_extract(spark, base_dir, "orders"))
+
+
+CUSTOMER_DISTRIBUTION_SQL = """
+SELECT c_count, count(*) AS custdist
+FROM (SELECT c_custkey, count(o_orderkey) AS c_count
+      FROM (SELECT DISTINCT c_custkey FROM buyer)
+      LEFT JOIN purchase ON c_custkey = o_custkey AND o_comment NOT LIKE '%special%requests%'
+      GROUP BY 1)
+GROUP BY 1 ORDER BY custdist DESC, c_count DESC"""
