@@ -189,10 +189,13 @@ def repeated_bytes(docs: DataFrame, length: int = 400, crowd: int = CROWD) -> Da
     contexts = looked.where("anchor is not null").drop("runs")
     crowds = contexts.groupBy(F.col("anchor").alias("_anchor")).agg(
         F.ceil(F.count("*") / crowd).alias("_shares")).where("_shares > 1")
-    shares = F.coalesce(F.col("_shares"), F.lit(1))
-    (contexts.join(crowds, F.col("anchor") == F.col("_anchor"), "left")
+    # The short list of crowds is repeated, so that the contexts of each meet it in many tasks.
+    crowds = crowds.withColumn("_deal", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    deal, shares = F.pmod(F.xxhash64("place", "version"), F.lit(parts)), F.coalesce(F.col("_shares"), F.lit(1))
+    (contexts.withColumn("deal", deal)
+     .join(crowds, (F.col("anchor") == F.col("_anchor")) & (F.col("deal") == F.col("_deal")), "left")
      .withColumn("shares", shares).withColumn("share", F.pmod(F.xxhash64("doc_id", "version", "place"), shares))
-     .drop("_anchor", "_shares").repartition(parts, "anchor", "share").sortWithinPartitions("anchor", "share")
+     .drop("_anchor", "_shares", "_deal", "deal").repartition(parts, "anchor", "share").sortWithinPartitions("anchor", "share")
      .mapInArrow(compare, f"{ROWS}, place long, runs binary, keys binary, starts binary").write.parquet(sorted_path))
     found = spark.read.parquet(sorted_path)
     # A context is told apart from others of its text by its place.
