@@ -36,10 +36,11 @@ class WordTokenizer:
 
     Words of Latin letters, digits and signs are lower-cased and split here, which
     is much faster than the library's own steps; their parts still go through the
-    library's merge model. All other words go through the whole library.
+    library's merge model. All other words go through the whole library, also those
+    with control characters or with letters that are no longer simple in lower case.
     """
 
-    LAST_SIMPLE = "ɏ"
+    FIRST_SIMPLE, LAST_SIMPLE = "!", "ɏ"
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -47,7 +48,8 @@ class WordTokenizer:
         self.whole = Tokenizer.from_file(path)
         self.model = self.whole.model
         byte_level = self.whole.pre_tokenizer[1]
-        self.visible = {c: byte_level.pre_tokenize_str(chr(c))[0][0] for c in range(33, ord(self.LAST_SIMPLE) + 1)}
+        self.visible = {c: byte_level.pre_tokenize_str(chr(c))[0][0]
+                        for c in range(ord(self.FIRST_SIMPLE), ord(self.LAST_SIMPLE) + 1)}
         # The file's own split pattern, with white space spelled out; a space separates words.
         self.split = regex.compile(
             r" |'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\t-\r \x85\xa0\p{L}\p{N}]+").findall
@@ -68,10 +70,12 @@ class WordTokenizer:
         if len(self.parts) > self.words.limit:
             self.parts = {}
         texts = [w.decode() for w in words]
-        simple = [i for i, t in enumerate(texts) if max(t) <= self.LAST_SIMPLE and "<|" not in t]
+        lower = [t.lower() for t in texts]
+        simple = [i for i, t in enumerate(lower)
+                  if self.FIRST_SIMPLE <= min(t) and max(t) <= self.LAST_SIMPLE and "<|" not in t]
         out, at = [b""] * len(words), 0
         found: list[bytes] = []
-        for part in self.split(" ".join(texts[i] for i in simple).lower()):
+        for part in self.split(" ".join(lower[i] for i in simple)):
             if part == " ":
                 out[simple[at]], found, at = b"".join(found), [], at + 1
             else:

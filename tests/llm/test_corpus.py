@@ -84,6 +84,13 @@ def test_packing_places_every_id_once(docs, texts, none):
     assert packing.pack_documents(none, WORDS).count() == 0
 
 
+def test_words_get_the_ids_of_the_library():
+    library, words = Tokenizer.from_file(WORDS), packing.WordTokenizer(WORDS)
+    texts = ["a\x01b", "İstanbul", *(f"a{chr(c)}b {chr(c)}'s" for c in range(700))]
+    want = [np.array(library.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert words.encode([t.encode() for t in texts]) == want
+
+
 def test_patterns_improve_on_greedy_ones():
     # Lengths whose greedy patterns waste room: column generation must find 6 + 2 * 5 = 16.
     patterns, uses = packing.solve_patterns(np.array([5, 6]), np.array([200, 100]), 16, rounds=50)
