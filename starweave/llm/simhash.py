@@ -16,11 +16,12 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.llm.arrays import by_size
 from starweave.llm.components import connected_components
+from starweave.llm.repeats import identified
 from starweave.workspace import fresh_dir
 
 #: Generator polynomial of the (23,12) Golay code.
@@ -96,28 +97,27 @@ def join_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(keys)
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 3, most_bits: int = 2) -> DataFrame:
-    """Group documents whose fingerprints are linked by steps of at most ``most_bits`` (0 to 2) bits.
+def _linked(rows: DataFrame, first: Column, shingle: int, most_bits: int) -> tuple[DataFrame, DataFrame]:
+    """The fingerprint of each row, and each distinct one with the root of its group.
 
-    Returns doc_id, fingerprint (16 hexadecimal digits) and component_id, the
-    smallest doc_id of the group. Equal fingerprints are one node, so exact
-    copies cost nothing beyond their row. A null text counts as empty: such
-    documents have fingerprint 0 and are linked like any other. A null doc_id is
-    no smallest one unless all of the group are null.
+    ``rows`` has a text and long columns. The first result holds these columns and
+    ``print``, the second ``print``, ``root`` (the smallest fingerprint of the
+    group, never null) and ``least``, the smallest ``first`` of its rows.
     """
     if not 0 <= most_bits <= 2:
         raise ValueError("the keys cover at most two differing bits")
-    spark = docs.sparkSession
+    spark = rows.sparkSession
+    names = [c for c in rows.columns if c != "text"]
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         prints = [fingerprint(t or b"", shingle) for t in batch.column("text").cast(pa.binary()).to_pylist()]
         return pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(np.array(prints, np.uint64).view(np.int64))], ["doc_id", "print"])
+            [*map(batch.column, names), pa.array(np.array(prints, np.uint64).view(np.int64))], [*names, "print"])
 
     path = fresh_dir(spark, "fingerprints")
-    docs.select("doc_id", "text").mapInArrow(by_size("text", work), "doc_id long, print long").write.parquet(path)
+    rows.mapInArrow(by_size("text", work), ", ".join(f"{c} long" for c in [*names, "print"])).write.parquet(path)
     prints = spark.read.parquet(path)
-    nodes = prints.groupBy("print").agg(F.min("doc_id").alias("least"))
+    nodes = prints.groupBy("print").agg(F.min(first).alias("least"))
 
     def keyed(batches):
         for batch in batches:
@@ -131,14 +131,43 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, most_bits: int = 2) -> Da
         other, (F.col("key") == F.col("other_key")) & (F.col("a") < F.col("b"))
         & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= most_bits)).select("a", "b")
     roots = connected_components(links)
-    placed = nodes.join(roots, F.col("print") == F.col("node"), "left").select(
+    return prints, nodes.join(roots, F.col("print") == F.col("node"), "left").select(
         "print", "least", F.coalesce("root", "print").alias("root"))
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 3, most_bits: int = 2) -> DataFrame:
+    """Group documents whose fingerprints are linked by steps of at most ``most_bits`` (0 to 2) bits.
+
+    Returns doc_id, fingerprint (16 hexadecimal digits) and component_id, the
+    smallest doc_id of the group. Equal fingerprints are one node, so exact
+    copies cost nothing beyond their row. A null text counts as empty: such
+    documents have fingerprint 0 and are linked like any other. A null doc_id is
+    no smallest one unless all of the group are null.
+    """
+    prints, placed = _linked(docs.select("doc_id", "text"), F.col("doc_id"), shingle, most_bits)
     groups = placed.groupBy("root").agg(F.min("least").alias("component_id"))
     named = placed.join(groups, "root").select(F.col("print").alias("same"), "component_id")
     return prints.join(named, F.col("print") == F.col("same")).select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def one_of_each(docs: DataFrame, shingle: int = 3, most_bits: int = 2) -> DataFrame:
+    """One row of ``docs`` for each group of near duplicates: that with the smallest doc_id.
+
+    Groups are those of ``near_duplicates``, told apart by fingerprint, so documents
+    may lack a doc_id or share one. A null doc_id comes last; among equal ones the
+    hash of the text decides.
+    """
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version")
+    _, placed = _linked(identified(docs), first, shingle, most_bits)
+    kept = placed.groupBy("root").agg(F.min("least").alias("least")).select("least.doc_id", "least.version")
+    marked = docs.withColumn("_text_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
+    return marked.join(
+        kept.withColumnsRenamed({"doc_id": "_id", "version": "_version"}),
+        F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_version")), "left_semi",
+    ).dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")
+
+
 def near_duplicates_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
     return near_duplicates(spark.read.parquet(f"{base_dir}/documents.parquet"))

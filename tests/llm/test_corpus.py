@@ -17,6 +17,7 @@ import sentencepiece
 import xxhash
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from starweave.llm import (
     byte_repeats, fingerprints, packing, piece_codec, sharding, simhash, top_scores, toxicity, warc, word_repeats,
 )
@@ -230,6 +231,17 @@ def test_near_duplicates_match_brute_force(spark, none):
     assert simhash.near_duplicates(none).count() == 0
 
 
+def test_one_of_each_group_stays_without_a_doc_id_of_its_own(spark):
+    rng = random.Random(6)
+    text = lambda: " ".join(f"w{rng.randrange(10**6)}" for _ in range(50))
+    a, b, c, d, e, f = (text() for _ in range(6))
+    rows = [(None, a), (None, b), (None, b), (None, c), (5, c), (4, c.upper()), (7, d), (7, e), (7, e), (8, f),
+            (9, None), (9, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [(r.doc_id, r.text or "") for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert len(kept) == 7 and set(kept) == {(None, a), (None, b), (4, c.upper()), (7, d), (7, e), (8, f), (9, "")}
+
+
 def test_words_two_bits_apart_share_a_key():
     rng = np.random.default_rng(2)
     one = rng.integers(0, 1 << 63, 5000, dtype=np.uint64)
