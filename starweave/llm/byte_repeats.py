@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from starweave.llm.arrays import as_binary, by_size, offsets, spans
 from starweave.llm.repeats import (
-    OPEN, PARTNER, REPEATED, ROWS, Anchored, RangeHash, anchor_rows, as_runs, covered, identified, judged, renumbered,
-    same_row, with_runs,
+    OPEN, PARTNER, REPEATED, ROWS, Anchored, RangeHash, anchor_rows, as_runs, covered, highest, identified, judged,
+    judged_once, renumbered, same_row, with_runs,
 )
 from starweave.workspace import fresh_dir
 
@@ -99,13 +99,13 @@ def repeated_bytes(docs: DataFrame, length: int = 400, crowd: int = CROWD) -> Da
     spark, texts, analyse = docs.sparkSession, identified(docs), ByteWindows(length)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     room, width = length - analyse.inner, 2 * length - analyse.inner
-    verdicts = judged(anchor_rows(texts, analyse, LIMIT)).dropDuplicates(["doc_id", "version"])
+    verdicts = judged_once(anchor_rows(texts, analyse, LIMIT))
 
     def look(batch: pa.RecordBatch) -> pa.RecordBatch:
         """A row with the proven runs of each text, and a row for each context to be sorted."""
         raw = batch.column("text").cast(pa.binary()).to_pylist()
         found = analyse(raw)
-        verdict = np.frombuffer(b"".join(batch.column("verdicts").to_pylist()), np.uint8)
+        verdict = highest(batch.column("verdicts"))
         sure = np.flatnonzero(verdict[found.anchor] >= REPEATED)
         text = np.searchsorted(found.first, found.windows[sure], "right") - 1
         runs = as_runs(found.windows[sure] - found.first[text], text, len(raw))

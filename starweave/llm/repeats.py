@@ -160,6 +160,20 @@ def judged(rows: DataFrame) -> DataFrame:
             .groupBy("sender").agg(parcel).select("parcel").mapInArrow(answer, f"{ROWS}, verdicts binary"))
 
 
+def judged_once(rows: DataFrame) -> DataFrame:
+    """``judged`` with one row for all that share doc_id and version: ``verdicts`` lists their distinct answers.
+
+    Only one of equal anchors is the partner, so equal rows may get different answers.
+    """
+    return judged(rows).groupBy("doc_id", "version").agg(F.collect_set("verdicts").alias("verdicts"))
+
+
+def highest(answers: pa.Array) -> np.ndarray:
+    """The highest verdict on each anchor, text after text, from the answers that ``judged_once`` lists."""
+    return np.concatenate([np.zeros(0, np.uint8), *(
+        np.maximum.reduce([np.frombuffer(a, np.uint8) for a in row]) for row in answers.to_pylist())])
+
+
 def renumbered(places: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct places in rising order, and the number of each place among them."""
     seen = np.zeros(size, bool)

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from starweave.llm.arrays import EncodedWords, as_binary, by_size, offsets, spans
 from starweave.llm.repeats import (
-    OPEN, PARTNER, REPEATED, ROWS, Anchored, RangeHash, anchor_rows, as_runs, covered, identified,
-    judged, renumbered, same_row, with_runs,
+    OPEN, PARTNER, REPEATED, ROWS, Anchored, RangeHash, anchor_rows, as_runs, covered, highest, identified,
+    judged, judged_once, renumbered, same_row, with_runs,
 )
 from starweave.workspace import fresh_dir
 
@@ -109,12 +109,12 @@ def repeated_words(docs: DataFrame, length: int = 35) -> DataFrame:
     """Runs of all windows that occur more than once, as rows of doc_id, version and runs."""
     spark, texts, limit = docs.sparkSession, identified(docs), 1_000_000
     analyse = WordWindows(length)
-    verdicts = judged(anchor_rows(texts, analyse, limit)).dropDuplicates(["doc_id", "version"])
+    verdicts = judged_once(anchor_rows(texts, analyse, limit))
 
     def look(batch: pa.RecordBatch) -> pa.RecordBatch:
         raw = batch.column("text").cast(pa.binary()).to_pylist()
         found = analyse(raw)
-        verdict = np.frombuffer(b"".join(batch.column("verdicts").to_pylist()), np.uint8)[found.anchor]
+        verdict = highest(batch.column("verdicts"))[found.anchor]
         text = np.searchsorted(found.first, found.windows, "right") - 1
         begin = (found.windows - found.first[text]).astype("<i4")
         ranges = RangeHash(analyse.flat(raw)[0]), RangeHash(analyse.flat(raw)[0], 0xD6E8FEB86659FD93)

@@ -170,6 +170,21 @@ def test_repeated_rows_are_repeats_of_each_other(spark):
     assert len(byte_repeats.keep_unrepeated(twice, 100).collect()) == 4
 
 
+@pytest.mark.parametrize("repeats, length", [(word_repeats, 35), (byte_repeats, 100)])
+def test_copies_in_other_tasks_still_meet_a_quote(spark, repeats, length):
+    rng = random.Random(8)
+    rows = []
+    for i in range(6):  # two equal rows, one without doc_id at times, and a text that quotes a part of them
+        words = [f"{rng.randrange(10**5)}" for _ in range(150)]
+        quote = ["before", *words[40:40 + length + 3 if repeats is word_repeats else 60], "after"]
+        rows += [(2 * i if i % 3 else None, " ".join(words))] * 2 + [(2 * i + 1, " ".join(quote))]
+    units = [t.encode().split() if repeats is word_repeats else t.encode() for _, t in rows]
+    want = sorted(int(g.sum()) for g in repeated(units, length))
+    for parts in (2, 3, 5, 18):
+        docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, parts), "doc_id long, text string")
+        assert sorted(r.n_removed for r in repeats.keep_unrepeated(docs, length).collect()) == want
+
+
 def test_archives_round_trip_with_revisits_and_pushed_filters(spark):
     page = "<p>é</p>" * 200
     rows = [(1, "http://a/", page), (2, None, page), (3, "http://c/\r\nX: y", page), (4, "u", "small"), (5, "u", "small"),
