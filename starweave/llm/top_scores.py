@@ -30,7 +30,7 @@ def _exact(query: np.ndarray, vectors: np.ndarray) -> np.ndarray:
 
 def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int,
                  few: float = 0.02) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The k best vectors of a block for each query: query ids, vector ids and exact scores.
+    """The k best vectors of a block for each query: query places, vector ids and exact scores.
 
     Ties go to the smaller id; a query never finds its own id. Reading ends when
     at most a share ``few`` of the pairs is still possible.
@@ -55,7 +55,7 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
         at = np.flatnonzero(row)
         exact = _exact(queries[q], vectors[at])
         best = np.lexsort((ids[at], -exact.astype(object) if exact.min(initial=0) == LONG.min else -exact))[:k]
-        found.append((np.full(len(best), query_ids[q]), ids[at[best]], exact[best]))
+        found.append((np.full(len(best), q), ids[at[best]], exact[best]))
     return tuple(np.concatenate(c) for c in zip(*found))
 
 
@@ -67,19 +67,24 @@ def top_scores(vectors: DataFrame, every: int = 50, k: int = 5, block: int = 409
     null, or hold a null or non-finite component, take no part; shorter vectors
     count as ending in zeros. Returns query_id, rank (from 1), vec_id and score.
 
+    Rows equal in vec_id and embedding count once, as queries and as results. Rows
+    that share only the vec_id are vectors of their own: each is a result, and each
+    query among them has its own k results, so its query_id has every rank once per row.
+
     Blocks of queries meet blocks of vectors, both of bounded size, so neither
     side is ever whole in one task.
     """
     whole = vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull()
                           & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x)
-                                     & (F.abs(x) < float("inf")))).select("vec_id", "embedding")
+                                     & (F.abs(x) < float("inf")))).select("vec_id", "embedding").distinct()
     is_query = F.col("vec_id") % every == 0
     rows, asked = whole.agg(F.count("*"), F.count_if(is_query)).first()
     blocks, query_blocks = -(-rows // block) or 1, -(-asked // query_block) or 1
     deal = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
     every_one = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     index = whole.select("vec_id", "embedding", deal(blocks).alias("b")).select("*", every_one(query_blocks).alias("q"))
-    queries = whole.where(is_query).select("vec_id", "embedding", deal(query_blocks).alias("q")).select(
+    version = F.xxhash64("embedding").alias("version")
+    queries = whole.where(is_query).select("vec_id", "embedding", version, deal(query_blocks).alias("q")).select(
         "*", every_one(blocks).alias("b"))
 
     def matrix(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -90,17 +95,18 @@ def top_scores(vectors: DataFrame, every: int = 50, k: int = 5, block: int = 409
         return table.column("vec_id").to_numpy(), out
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
-        names, schema = ["query_id", "vec_id", "score"], [pa.int64()] * 3
+        names, schema = ["query_id", "version", "vec_id", "score"], [pa.int64()] * 4
         if not len(left) or not len(right):
             return pa.table([pa.array([], t) for t in schema], names)
         width = max(int(pc.max(pc.list_value_length(t.column("embedding"))).as_py())
                     for t in (left, right))
-        found = search_block(*matrix(left, width), *matrix(right, width), k)
-        return pa.table([pa.array(c, t) for c, t in zip(found, schema)], names)
+        query, *found = search_block(*matrix(left, width), *matrix(right, width), k)
+        asked_by = (right.column(c).to_numpy()[query] for c in ("vec_id", "version"))
+        return pa.table([pa.array(c, t) for c, t in zip([*asked_by, *found], schema)], names)
 
     best = index.groupBy("b", "q").cogroup(queries.groupBy("b", "q")).applyInArrow(
-        search, "query_id long, vec_id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        search, "query_id long, version long, vec_id long, score long")
+    order = Window.partitionBy("query_id", "version").orderBy(F.desc("score"), "vec_id")
     return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 

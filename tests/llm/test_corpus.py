@@ -281,3 +281,18 @@ def test_top_scores_match_brute_force(spark):
         want |= {(q, k + 1, int(v), int(scores[v])) for k, v in enumerate(best)}
     assert {tuple(r) for r in top_scores.top_scores(data, block=64, query_block=3).collect()} == want
     assert top_scores.top_scores(data.limit(0)).count() == 0
+
+
+def test_repeated_vectors_count_once_and_shared_ids_are_told_apart(spark):
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(0, 0.2, (61, 8)).astype(np.float32)
+    ids = np.append(np.arange(60), 50)  # two vectors are called 50
+    rows = [(int(i), [float(x) for x in v]) for i, v in zip(ids, vectors)]
+    whole = np.floor(256 * vectors.astype(float)).astype(int)
+    want = []
+    for q in (0, 50, 60):
+        scores = whole @ whole[q]
+        best = [v for v in np.lexsort((ids, -scores)) if ids[v] != ids[q]][:5]
+        want += [(int(ids[q]), k + 1, int(ids[v]), int(scores[v])) for k, v in enumerate(best)]
+    data = spark.createDataFrame(rows + rows[::2] + rows[50:51], "vec_id long, embedding array<float>")
+    assert sorted(tuple(r) for r in top_scores.top_scores(data, block=16, query_block=2).collect()) == sorted(want)
