@@ -5,9 +5,10 @@ share a term. The machine adds a weight for each term of a document and, for eac
 pair of its terms, the product of their learned factors. So it can tell an insult
 beside a group's name from either alone, which additive weights cannot.
 
-Training uses a bounded sample of labelled documents. Terms enter the model only
-if their share of toxic documents departs from the sample's by a set number of
-standard errors; all other terms score nothing.
+Training uses a bounded sample of labelled documents. Terms enter the model if
+their share of toxic documents departs from the sample's by a set number of
+standard errors. So do terms that are neutral alone, such as a group's name, but
+change the share among the documents with one of those terms. All others score nothing.
 """
 
 from __future__ import annotations
@@ -42,6 +43,33 @@ def is_held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % 3 == 1
 
 
+def departures_beside(chosen: np.ndarray, documents: list[np.ndarray], labels: np.ndarray, size: int) -> np.ndarray:
+    """How far each of ``size`` terms moves the toxic share of the documents with a chosen term, at most.
+
+    In standard errors of that share. Pairs too rare to expect five toxic and five
+    clean documents count as 0. ``documents`` hold term numbers.
+    """
+    most, number = np.zeros(size), np.full(size, -1)
+    number[chosen] = np.arange(len(chosen))
+    holders: list[list[int]] = [[] for _ in chosen]
+    for i, document in enumerate(documents):
+        for c in number[document][number[document] >= 0].tolist():
+            holders[c].append(i)
+    for held in map(np.array, holders):
+        share = float(labels[held].mean())
+        if len(held) * min(share, 1 - share) < 5:
+            continue
+        seen, toxic = np.zeros(size, np.int32), np.zeros(size, np.int32)
+        for i in held.tolist():
+            seen[documents[i]] += 1
+            if labels[i]:
+                toxic[documents[i]] += 1
+        often = np.flatnonzero(seen * min(share, 1 - share) >= 5)
+        errors = np.abs(toxic[often] - share * seen[often]) / np.sqrt(seen[often] * share * (1 - share))
+        most[often] = np.maximum(most[often], errors)
+    return most
+
+
 class TermPairs:
     """A fitted factorization machine: hashed terms with a weight and factors each."""
 
@@ -64,12 +92,14 @@ class TermPairs:
         if not 0 < share < 1:
             return cls(found[:0], 30.0 * (2 * share - 1), np.zeros(0), np.zeros((0, factors)))
         seen, toxic = np.zeros(len(found), np.float32), np.zeros(len(found), np.float32)
-        for document, label in zip(documents, labels):
-            at = np.searchsorted(found, document)
+        places = [np.searchsorted(found, d).astype(np.int32) for d in documents]
+        for at, label in zip(places, labels):
             seen[at] += 1
             toxic[at] += label
         errors = np.abs(toxic - share * seen) / np.sqrt(seen * share * (1 - share))
-        likely = np.flatnonzero((errors >= least_errors) & (seen >= 3))
+        alone = (errors >= least_errors) & (seen >= 3)
+        errors = np.maximum(errors * alone, departures_beside(np.flatnonzero(alone), places, labels, len(found)))
+        likely = np.flatnonzero(errors >= least_errors)
         kept = np.sort(likely[np.argsort(-errors[likely], kind="stable")[:most_terms]])
         columns = [np.searchsorted(found[kept], d[np.isin(d, found[kept])]) for d in documents]
         rows, columns = np.repeat(np.arange(n), [len(c) for c in columns]), np.concatenate(columns)

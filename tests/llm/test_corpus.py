@@ -118,6 +118,20 @@ def test_toxicity_learns_pairs_and_holds_out(spark, none):
     assert toxicity.score_toxicity(none, unlabelled).count() == 0
 
 
+def test_toxicity_learns_names_that_are_neutral_alone(spark):
+    # Made up: one insult is toxic only beside a group's name, the other only without it.
+    rng = np.random.default_rng(1)
+    rows = []
+    for i in range(3000):
+        insult, group = rng.choice(["rotten", "silly"]), rng.random() < 0.7
+        text = " ".join([*(f"word{j}x" for j in rng.integers(0, 30, 8)), insult, *["martians"] * int(group)])
+        rows.append((i, text, int((insult == "rotten") == group)))
+    data = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(data.select("doc_id", "text"), data.select("doc_id", "toxic"))
+    scored = {r.doc_id: r for r in toxicity.score_toxicity(data.select("doc_id", "text"), model).collect()}
+    assert np.mean([scored[i].predicted == y for i, _, y in rows if scored[i].held_out]) > 0.97
+
+
 def repeated(units, size: int) -> list[np.ndarray]:
     counts = Counter(tuple(u[i:i + size]) for u in units for i in range(len(u) - size + 1))
     out = []
