@@ -174,7 +174,7 @@ def keep_unrepeated(docs: DataFrame, length: int = 35) -> DataFrame:
 
 def without_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
     """``docs`` with the repeated words taken out of the text; texts without any stay as they are."""
-    found = repeated_words(docs, length).groupBy("doc_id", "version").agg(F.collect_list("runs").alias("_runs"))
+    found = repeated_words(docs, length).where("octet_length(runs) > 0").groupBy("doc_id", "version").agg(F.collect_list("runs").alias("_runs"))
 
     def cut(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, runs in columns:

@@ -199,6 +199,13 @@ def test_copies_in_other_tasks_still_meet_a_quote(spark, repeats, length):
         assert sorted(r.n_removed for r in repeats.keep_unrepeated(docs, length).collect()) == want
 
 
+def test_texts_that_share_only_short_phrases_stay_as_they_are(spark):
+    phrases = [" ".join(f"p{i}.{j}" for j in range(34)) for i in range(20)]
+    texts = ["\n\n".join(f"{own}{i}  {p}" for i, p in enumerate(phrases)) + "\n" for own in "xyz"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.text for r in word_repeats.without_repeats(docs).orderBy("doc_id").collect()] == texts
+
+
 def test_archives_round_trip_with_revisits_and_pushed_filters(spark):
     page = "<p>é</p>" * 200
     rows = [(1, "http://a/", page), (2, None, page), (3, "http://c/\r\nX: y", page), (4, "u", "small"), (5, "u", "small"),
