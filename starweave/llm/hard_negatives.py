@@ -62,7 +62,7 @@ class ThresholdIndex:
             if possible.mean() < 0.02:
                 break
         query, vector = np.nonzero(possible)
-        exact = exact_scores(queries[query], vectors[vector])
+        exact = exact_scores(queries, query, vectors, vector)
         kept = exact >= least[query]
         return query[kept], at[vector[kept]], exact[kept]
 
@@ -78,6 +78,15 @@ class Windows:
     low: np.ndarray
     high: np.ndarray
 
+    def slabs(self, size: int) -> Iterator[tuple[slice, Windows]]:
+        """The windows of ``size`` anchors at a time, and where they lie among all."""
+        first = offsets(self.count)
+        for at in range(0, len(self.row), size):
+            part = slice(at, at + size)
+            held = slice(first[at], first[min(at + size, len(self.row))])
+            yield held, Windows(self.row[part], self.label[part], self.vectors[part], self.count[part],
+                                self.low[held], self.high[held])
+
 
 def fill_windows(index: ThresholdIndex, row: np.ndarray, ids: np.ndarray, label: np.ndarray, wanted: Windows, k: int,
                  same: bool, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -119,8 +128,11 @@ def fill_windows(index: ThresholdIndex, row: np.ndarray, ids: np.ndarray, label:
     return tuple(np.concatenate([np.zeros(0, np.int64), *c]) for c in zip(*out)) if out else (np.zeros(0, np.int64),) * 3
 
 
-def _search(index: DataFrame, wanted: Windows, k: int, same: bool) -> DataFrame:
-    """The k best stored vectors of each window and task: window (slot), row (other), vec_id and score."""
+def _search(index: DataFrame, wanted: Windows, k: int, same: bool, block: int = 4096, slab: int = 64) -> DataFrame:
+    """The k best stored vectors of each window and task: window (slot), row (other), vec_id and score.
+
+    A task compares a ``block`` of vectors with a ``slab`` of anchors at a time, which bounds its memory.
+    """
     shared = index.sparkSession.sparkContext.broadcast(wanted)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,12 +140,15 @@ def _search(index: DataFrame, wanted: Windows, k: int, same: bool) -> DataFrame:
         known = np.full(len(wanted.low), LONG.min)
         best = [np.zeros(0, np.int64)] * 4
         for batch in batches:
-            for start in range(0, len(batch), 4096):
-                part = batch.slice(start, 4096)
+            for start in range(0, len(batch), block):
+                part = batch.slice(start, block)
                 row, ids, label = (part.column(c).to_numpy() for c in ("row", "vec_id", "label"))
-                block = ThresholdIndex(as_matrix(part.column("embedding"), wanted.vectors.shape[1]))
-                window, place, score = fill_windows(block, row, ids, label, wanted, k, same, known)
-                best = [np.append(a, b) for a, b in zip(best, (window, row[place], ids[place], score))]
+                threshold = ThresholdIndex(as_matrix(part.column("embedding"), wanted.vectors.shape[1]))
+                found = [best]
+                for held, some in wanted.slabs(slab):
+                    window, place, score = fill_windows(threshold, row, ids, label, some, k, same, known[held])
+                    found.append((window + held.start, row[place], ids[place], score))
+                best = [np.concatenate(c) for c in zip(*found)]
                 kept = best_of(k, best[0], best[3], best[2])
                 best = [c[kept] for c in best]
                 last = np.flatnonzero(np.bincount(best[0], minlength=len(known)) >= k)

@@ -53,12 +53,19 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int | None = None) -> np
     return out[:, :width]
 
 
-def exact_scores(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Inner products of the rows of two integer matrices; those beyond a long are held at its limits."""
-    if np.abs(one).max(initial=0) * np.abs(other).max(initial=0) * one.shape[1] < 2.0 ** 53:
-        return np.einsum("ij,ij->i", one, other).astype(np.int64)
-    return np.array([min(max(sum(int(a) * int(b) for a, b in zip(x, y)), LONG.min), LONG.max)
-                     for x, y in zip(one, other)], np.int64)
+def exact_scores(one: np.ndarray, at: np.ndarray, other: np.ndarray, by: np.ndarray) -> np.ndarray:
+    """Inner products of row ``at`` of one integer matrix and row ``by`` of another, pair by pair.
+
+    Those beyond a long are held at its limits.
+    """
+    out = np.empty(len(at), np.int64)
+    simple = np.abs(one).max(initial=0) * np.abs(other).max(initial=0) * one.shape[1] < 2.0 ** 53
+    for start in range(0, len(at), 16384):
+        part = slice(start, start + 16384)
+        x, y = one[at[part]], other[by[part]]
+        out[part] = np.einsum("ij,ij->i", x, y) if simple else [
+            min(max(sum(int(a) * int(b) for a, b in zip(*pair)), LONG.min), LONG.max) for pair in zip(x, y)]
+    return out
 
 
 def best_of(k: int, key: np.ndarray, score: np.ndarray, ids: np.ndarray) -> np.ndarray:
