@@ -41,6 +41,8 @@ class WordTokenizer:
     """
 
     FIRST_SIMPLE, LAST_SIMPLE = "!", "ɏ"
+    #: Bytes that the tables of words and parts may take before they are emptied, and those of an entry besides its text.
+    MOST_HELD, ENTRY = 40_000_000, 260
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -53,12 +55,13 @@ class WordTokenizer:
         # The file's own split pattern, with white space spelled out; a space separates words.
         self.split = regex.compile(
             r" |'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\t-\r \x85\xa0\p{L}\p{N}]+").findall
-        self.parts: dict[str, bytes] = {}
-        self.words = EncodedWords(self._encoded, 400_000)
+        self.words = EncodedWords(self._encoded)
+        self.forget()
 
     def forget(self) -> None:
         """Free the words and parts met so far."""
-        self.parts, self.words.known = {}, {}
+        self.parts: dict[str, bytes] = {}
+        self.words.known, self.held = {}, 0
 
     def _part(self, part: str) -> bytes:
         if part not in self.parts:
@@ -67,8 +70,7 @@ class WordTokenizer:
         return self.parts[part]
 
     def _encoded(self, words: list[bytes]) -> list[bytes]:
-        if len(self.parts) > self.words.limit:
-            self.parts = {}
+        self.held += self.ENTRY * len(words) + 3 * sum(map(len, words))
         texts = [w.decode() for w in words]
         lower = [t.lower() for t in texts]
         simple = [i for i, t in enumerate(lower)
@@ -89,6 +91,8 @@ class WordTokenizer:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each UTF-8 text."""
+        if self.held > self.MOST_HELD:
+            self.forget()
         return self.words.join([t.split() for t in texts])
 
 
@@ -114,7 +118,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, size: in
             [pa.array(c, pa.int64()) for c in zip(*rows)], [f.split()[0] for f in PIECES.split(", ")])
 
     return docs.select("doc_id", "text").mapInArrow(
-        by_size("text", work, after=lambda: _tokenizer(name).forget()), PIECES)
+        by_size("text", work, 2_000_000, lambda: _tokenizer(name).forget()), PIECES)
 
 
 def _fill(lengths: list[int], room: int) -> list[int]:
