@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,21 +50,23 @@ def departures_beside(chosen: np.ndarray, documents: list[np.ndarray], labels: n
     In standard errors of that share. Pairs too rare to expect five toxic and five
     clean documents count as 0. ``documents`` hold term numbers.
     """
-    most, number = np.zeros(size), np.full(size, -1)
-    number[chosen] = np.arange(len(chosen))
-    holders: list[list[int]] = [[] for _ in chosen]
-    for i, document in enumerate(documents):
-        for c in number[document][number[document] >= 0].tolist():
-            holders[c].append(i)
-    for held in map(np.array, holders):
+    most, sizes = np.zeros(size), np.array([len(d) for d in documents])
+    term = np.concatenate([*documents, np.zeros(0, np.int64)])
+    order = np.argsort(term, kind="stable")
+    holder = np.repeat(np.arange(len(documents)), sizes)[order]
+    first, last = (np.searchsorted(term, chosen, side, order) for side in ("left", "right"))
+
+    def counted(held: np.ndarray) -> np.ndarray:
+        """How many of these documents hold each term."""
+        return np.bincount(np.concatenate([documents[i] for i in held.tolist()]), minlength=size)
+
+    for low, high in zip(first, last):
+        held = holder[low:high]
         share = float(labels[held].mean())
         if len(held) * min(share, 1 - share) < 5:
             continue
-        seen, toxic = np.zeros(size, np.int32), np.zeros(size, np.int32)
-        for i in held.tolist():
-            seen[documents[i]] += 1
-            if labels[i]:
-                toxic[documents[i]] += 1
+        toxic = counted(held[labels[held] > 0])
+        seen = toxic + counted(held[labels[held] == 0])
         often = np.flatnonzero(seen * min(share, 1 - share) >= 5)
         errors = np.abs(toxic[often] - share * seen[often]) / np.sqrt(seen[often] * share * (1 - share))
         most[often] = np.maximum(most[often], errors)
@@ -85,23 +88,24 @@ class TermPairs:
 
     @classmethod
     def fit(cls, documents: list[np.ndarray], labels: np.ndarray, factors: int = 4, least_errors: float = 5.0,
-            most_terms: int = 20_000, steps: int = 300, rate: float = 0.05, decay: float = 1e-4) -> TermPairs:
+            steps: int = 300, rate: float = 0.05, decay: float = 1e-4) -> TermPairs:
         """Fit on the distinct terms of each document and its label of 0 or 1."""
         n, share = len(labels), float(labels.mean()) if len(labels) else 0.0
         found = np.unique(np.concatenate([*documents, np.zeros(0, np.uint32)]))
         if not 0 < share < 1:
             return cls(found[:0], 30.0 * (2 * share - 1), np.zeros(0), np.zeros((0, factors)))
         seen, toxic = np.zeros(len(found), np.float32), np.zeros(len(found), np.float32)
-        places = [np.searchsorted(found, d).astype(np.int32) for d in documents]
+        places = [np.searchsorted(found, d) for d in documents]
         for at, label in zip(places, labels):
             seen[at] += 1
             toxic[at] += label
         errors = np.abs(toxic - share * seen) / np.sqrt(seen * share * (1 - share))
         alone = (errors >= least_errors) & (seen >= 3)
         errors = np.maximum(errors * alone, departures_beside(np.flatnonzero(alone), places, labels, len(found)))
-        likely = np.flatnonzero(errors >= least_errors)
-        kept = np.sort(likely[np.argsort(-errors[likely], kind="stable")[:most_terms]])
-        columns = [np.searchsorted(found[kept], d[np.isin(d, found[kept])]) for d in documents]
+        kept = np.flatnonzero(errors >= least_errors)
+        number = np.full(len(found), -1)
+        number[kept] = np.arange(len(kept))
+        columns = [c[c >= 0] for c in map(number.__getitem__, places)]
         rows, columns = np.repeat(np.arange(n), [len(c) for c in columns]), np.concatenate(columns)
         model = cls(found[kept], float(np.log(share / (1 - share))), np.zeros(len(kept)),
                     np.random.default_rng(0).normal(0, 0.01, (len(kept), factors)))
@@ -145,8 +149,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_documents: int = 16_00
     return TermPairs.fit([np.frombuffer(t, "<u4") for t in rows["terms"]], rows["label"].to_numpy(float))
 
 
-def score_column(model: TermPairs) -> Callable:
-    """A function of a text column that gives scores from 0 to 1; null counts as empty."""
+def score_column(model: TermPairs, limit: int = 1_000_000) -> Callable:
+    """A function of a text column that gives scores from 0 to 1; null counts as empty.
+
+    Texts are scored about ``limit`` bytes at a time; a longer one alone.
+    """
     place = {t: i for i, t in enumerate(model.vocabulary.tolist())}
     words = EncodedWords(lambda new: [
         np.array([place[t] for t in terms(w) if t in place], "<i4").tobytes() for w in new])
@@ -154,12 +161,15 @@ def score_column(model: TermPairs) -> Callable:
     def work(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             texts, out = column.cast(pa.binary()), []
-            for at in range(0, len(texts), 512):
-                parts = words.join([(t or b"").split() for t in texts.slice(at, 512).to_pylist()])
+            sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+            edge = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes) // limit)) + 1).tolist(), len(texts)]
+            for start, end in zip(edge, edge[1:]):
+                parts = words.join([(t or b"").split() for t in texts.slice(start, end - start).to_pylist()])
                 found = [np.unique(np.frombuffer(p, "<i4")) for p in parts]
                 rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
-                out.append(model.scores(rows, np.concatenate(found), len(found)))
+                out.append(model.scores(rows, np.concatenate([*found, np.zeros(0, "<i4")]), len(found)))
             yield pa.array(np.concatenate([*out, []]), pa.float64())
+        words.known = {}  # Python workers live on
 
     return F.arrow_udf(work, "double")
 
