@@ -161,11 +161,12 @@ def one_of_each(docs: DataFrame, shingle: int = 3, most_bits: int = 2) -> DataFr
     first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version")
     _, placed = _linked(identified(docs), first, shingle, most_bits)
     kept = placed.groupBy("root").agg(F.min("least").alias("least")).select("least.doc_id", "least.version")
-    marked = docs.withColumn("_text_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
-    return marked.join(
-        kept.withColumnsRenamed({"doc_id": "_id", "version": "_version"}),
-        F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_version")), "left_semi",
-    ).dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")
+    # Packed into one column, a document's own columns cannot clash with those added here.
+    packed = docs.select(F.struct("*").alias("doc")).select(
+        "doc", F.col("doc.doc_id").alias("own_id"), F.xxhash64(F.coalesce("doc.text", F.lit(""))).alias("own_version"))
+    return packed.join(
+        kept, F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_version") == F.col("version")), "left_semi",
+    ).dropDuplicates(["own_id", "own_version"]).select("doc.*")
 
 
 def near_duplicates_job(spark: SparkSession, base_dir: str) -> DataFrame:

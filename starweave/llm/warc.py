@@ -229,8 +229,9 @@ def archive_records(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
     """Rows to write for pages (page_id, url, html), repeated payloads as revisits.
 
     Of pages with equal payloads of at least ``least_bytes`` bytes, the one with
-    the largest page_id is the response and the others refer to it. A null html
-    is an empty payload; a null url leaves its header out.
+    the largest page_id is the response and the others, also those without a page_id,
+    refer to it. Rows that share this page_id, and copies of which none has one, are all
+    responses. A null html is an empty payload; a null url leaves its header out.
     """
     payload = F.encode(F.coalesce(F.col("html"), F.lit("")), "UTF-8")
     rows = pages.select(F.col("page_id"), F.col("url"), payload.alias("payload"),
@@ -239,7 +240,7 @@ def archive_records(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
     repeated = (rows.where(F.col("payload_bytes") >= least_bytes).groupBy(F.col("payload_digest").alias("same"))
                 .agg(F.max("page_id").alias("latest"), F.count("*").alias("copies")).where("copies > 1"))
     name = lambda page: F.concat(F.lit("urn:page:"), F.coalesce(page.cast("string"), F.lit("")))
-    revisit = F.coalesce(F.col("latest") != F.col("page_id"), F.lit(False))
+    revisit = F.coalesce(F.col("latest") != F.col("page_id"), F.col("latest").isNotNull())
     return rows.join(repeated, F.col("payload_digest") == F.col("same"), "left").select(
         name(F.col("page_id")).alias("record_id"),
         F.when(revisit, "revisit").otherwise("response").alias("record_type"), "url",

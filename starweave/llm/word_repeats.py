@@ -173,8 +173,12 @@ def keep_unrepeated(docs: DataFrame, length: int = 35) -> DataFrame:
 
 
 def without_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
-    """``docs`` with the repeated words taken out of the text; texts without any stay as they are."""
-    found = repeated_words(docs, length).where("octet_length(runs) > 0").groupBy("doc_id", "version").agg(F.collect_list("runs").alias("_runs"))
+    """``docs`` with the repeated words taken out of the text; texts without any stay as they are.
+
+    Null texts stay null. Documents may lack a doc_id or share one, and have any other columns.
+    """
+    found = repeated_words(docs, length).where("octet_length(runs) > 0").groupBy("doc_id", "version").agg(
+        F.collect_list("runs").alias("runs"))
 
     def cut(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, runs in columns:
@@ -186,10 +190,10 @@ def without_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
                 out.append(text)
             yield pa.array(out, pa.string())
 
-    version = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
-    return docs.join(found.withColumnsRenamed({"doc_id": "_id", "version": "_version"}),
-                     docs["doc_id"].eqNullSafe(F.col("_id")) & (version == F.col("_version")), "left").select(
-        *[F.arrow_udf(cut, "string")(docs["text"], F.col("_runs")).alias(c) if c == "text" else docs[c]
+    # Packed into one column, a document's own columns cannot clash with those added here.
+    packed, version = docs.select(F.struct("*").alias("doc")), F.xxhash64(F.coalesce("doc.text", F.lit("")))
+    return packed.join(found, F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & (version == F.col("version")), "left").select(
+        *[F.arrow_udf(cut, "string")("doc.text", "runs").alias(c) if c == "text" else F.col("doc").getField(c).alias(c)
           for c in docs.columns])
 
 
