@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.llm.arrays import EncodedWords, as_binary, by_size
+from starweave.llm.arrays import EncodedWords, as_binary, by_size, offsets
 
 STEMS = (4, 5, 6)
 THRESHOLD = 0.7
@@ -50,17 +50,22 @@ def departures_beside(chosen: np.ndarray, documents: list[np.ndarray], labels: n
     In standard errors of that share. Pairs too rare to expect five toxic and five
     clean documents count as 0. ``documents`` hold term numbers.
     """
-    most, sizes = np.zeros(size), np.array([len(d) for d in documents])
-    term = np.concatenate([*documents, np.zeros(0, np.int64)])
-    order = np.argsort(term, kind="stable")
-    holder = np.repeat(np.arange(len(documents)), sizes)[order]
-    first, last = (np.searchsorted(term, chosen, side, order) for side in ("left", "right"))
+    most, number = np.zeros(size), np.full(size, -1, np.int32)
+    number[chosen] = np.arange(len(chosen))
+    held_by = [n[n >= 0] for n in map(number.__getitem__, documents)]
+    which = np.concatenate([*held_by, np.zeros(0, np.int32)])
+    order = np.argsort(which, kind="stable")
+    holder = np.repeat(np.arange(len(documents)), [len(h) for h in held_by])[order]
+    edge = offsets(np.bincount(which, minlength=len(chosen)))
 
     def counted(held: np.ndarray) -> np.ndarray:
         """How many of these documents hold each term."""
-        return np.bincount(np.concatenate([documents[i] for i in held.tolist()]), minlength=size)
+        total = np.zeros(size, np.int64)
+        for at in range(0, len(held), 1000):
+            total += np.bincount(np.concatenate([documents[i] for i in held[at:at + 1000].tolist()]), minlength=size)
+        return total
 
-    for low, high in zip(first, last):
+    for low, high in zip(edge, edge[1:]):
         held = holder[low:high]
         share = float(labels[held].mean())
         if len(held) * min(share, 1 - share) < 5:
@@ -81,10 +86,17 @@ class TermPairs:
 
     def scores(self, rows: np.ndarray, columns: np.ndarray, n: int) -> np.ndarray:
         """Probability of a toxic label for ``n`` documents with these (document, term) places."""
-        total = self.bias + np.bincount(rows, self.weights[columns], n)
-        for f in self.factors.T:
-            total += (np.bincount(rows, f[columns], n) ** 2 - np.bincount(rows, f[columns] ** 2, n)) / 2
-        return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
+        return self._scored(rows, columns, n)[0]
+
+    def _scored(self, rows: np.ndarray, columns: np.ndarray, n: int) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The scores, and for each factor its sum over a document's terms.
+
+        The products of all pairs of terms are half of what the squared sum has beyond the squares.
+        """
+        sums = [np.bincount(rows, f[columns], n) for f in np.ascontiguousarray(self.factors.T)]
+        alone = self.weights - (self.factors ** 2).sum(1) / 2
+        total = self.bias + np.bincount(rows, alone[columns], n) + sum(s ** 2 for s in sums) / 2
+        return 1 / (1 + np.exp(-np.clip(total, -30, 30))), sums
 
     @classmethod
     def fit(cls, documents: list[np.ndarray], labels: np.ndarray, factors: int = 4, least_errors: float = 5.0,
@@ -95,7 +107,7 @@ class TermPairs:
         if not 0 < share < 1:
             return cls(found[:0], 30.0 * (2 * share - 1), np.zeros(0), np.zeros((0, factors)))
         seen, toxic = np.zeros(len(found), np.float32), np.zeros(len(found), np.float32)
-        places = [np.searchsorted(found, d) for d in documents]
+        places = [np.searchsorted(found, d).astype(np.int32) for d in documents]
         for at, label in zip(places, labels):
             seen[at] += 1
             toxic[at] += label
@@ -113,11 +125,11 @@ class TermPairs:
         mean, square = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
         for step in range(1, steps + 1):
             model.bias, model.weights, model.factors = float(values[0][0]), values[1], np.array(values[2:]).T
-            error = (model.scores(rows, columns, n) - labels) / n * 10
+            scores, sums = model._scored(rows, columns, n)
+            error = (scores - labels) / n * 10
             slopes = [np.array([error.sum()]), np.bincount(columns, error[rows], len(kept))]
-            for f in values[2:]:
-                others = np.bincount(rows, f[columns], n)[rows] - f[columns]
-                slopes.append(np.bincount(columns, error[rows] * others, len(kept)))
+            for f, total in zip(values[2:], sums):  # each term beside the sum of the others
+                slopes.append(np.bincount(columns, (error * total)[rows], len(kept)) - f * slopes[1])
             for i, slope in enumerate(slopes):
                 slope = slope + decay * values[i]
                 mean[i] = 0.9 * mean[i] + 0.1 * slope
