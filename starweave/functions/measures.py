@@ -80,8 +80,11 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 
 
 def truncated_long_sum(c: str | Column) -> Column:
-    """Sum of values each truncated toward zero to a whole number (2.5 counts 2)."""
-    return F.sum(_col(c).cast("long"))
+    """Sum of values each truncated toward zero to a whole number (2.5 counts 2).
+
+    NaN, infinite and larger values than a long holds have no whole number and are left out.
+    """
+    return F.sum(_col(c).try_cast("long"))
 
 
 def to_double(c: Column) -> Column:

@@ -3,8 +3,8 @@
 A rollup keeps one row per time bucket and distinct tuple of dimensions, with
 summed metrics. It is built once with a single ``groupBy`` (partial aggregates
 in every task, one shuffle) and then answers time-series, group-by and
-metadata queries by re-aggregating its stored metrics, which are kept as
-exact decimals so re-aggregation is exact too.
+metadata queries by re-aggregating its stored metrics. Counts stay exact; sums
+of money are doubles, so their last digits may depend on the order of adding.
 
 Storage is plain Parquet, one folder per segment (``segment=YYYY-MM``):
 

@@ -49,7 +49,7 @@ TIME = "day"
 
 
 def fact_metrics() -> dict[str, Column]:
-    """The nine rollup metrics, as exact aggregates."""
+    """The nine rollup metrics as aggregates of flat rows."""
     return {
         "count": F.count(F.lit(1)),
         "sum_l_quantity": M.truncated_long_sum("l_quantity"),

@@ -7,7 +7,7 @@ attribute they touch is already on the flat row, so each one is a scan with
 pushed filters, a partial aggregate, one shuffle of partial results and a
 final aggregate (plus a sort or a fused top-k).
 
-Money is summed exactly (see ``starweave.functions.measures``). Dates are read
+Money is summed as doubles (see ``starweave.functions.measures``). Dates are read
 strictly from their text; a null or unreadable date drops the row from any
 date filter and forms a null group where a date is a grouping key.
 """

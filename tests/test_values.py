@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starweave.functions import measures as M
 from starweave.plans import reports
+from starweave.functions.measures import truncated_long_sum
 from starweave.sources.delimited import declare_text_view, read_delimited, write_delimited
 from starweave.sources.edit_feed import parse_feed
 from starweave.workspace import fresh_dir
@@ -53,3 +54,8 @@ def test_feed_records_get_their_stated_reason(spark):
     got = parse_feed(feed).orderBy("line_no").collect()
     assert [r.reason for r in got] == [reason for _, reason in cases]
     assert got[2].event_time.timestamp() == got[0].event_time.timestamp() - 7200
+
+
+def test_values_without_a_whole_number_are_left_out_of_whole_sums(spark):
+    rows = spark.createDataFrame([(2.9,), (-1.5,), (float("nan"),), (float("inf"),), (None,)], "v double")
+    assert rows.select(truncated_long_sum("v")).first()[0] == 1
