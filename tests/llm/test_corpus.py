@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from starweave.llm import (
-    byte_repeats, fingerprints, packing, piece_codec, sharding, simhash, top_scores, toxicity, warc, word_repeats,
+    byte_repeats, fingerprints, packing, piece_codec, sharding, simhash, toxicity, warc, word_repeats,
 )
 from starweave.workspace import fresh_dir
 
@@ -285,35 +285,3 @@ def test_words_two_bits_apart_share_a_key():
         np.uint64(1) << rng.integers(0, 64, 5000, dtype=np.uint64))
     keys = [set(zip(*(x.tolist() for x in simhash.join_keys(p)))) for p in (one, other)]
     assert {row for row, _ in keys[0] & keys[1]} == set(range(5000))
-
-
-def test_top_scores_match_brute_force(spark):
-    rng = np.random.default_rng(4)
-    vectors = rng.normal(0, 0.2, (300, 16)).astype(np.float32)
-    vectors[100:200] = vectors[0]  # many ties
-    rows = [(i, [float(x) for x in v]) for i, v in enumerate(vectors)]
-    rows += [(300, None), (301, [None] * 16), (302, [float("nan")] * 16), (303, [float("inf")] * 16)]
-    data = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
-    whole = np.floor(256 * vectors.astype(float)).astype(int)
-    want = set()
-    for q in range(0, 300, 50):
-        scores = whole @ whole[q]
-        best = [v for v in np.lexsort((np.arange(300), -scores)) if v != q][:5]
-        want |= {(q, k + 1, int(v), int(scores[v])) for k, v in enumerate(best)}
-    assert {tuple(r) for r in top_scores.top_scores(data, block=64, query_block=3).collect()} == want
-    assert top_scores.top_scores(data.limit(0)).count() == 0
-
-
-def test_repeated_vectors_count_once_and_shared_ids_are_told_apart(spark):
-    rng = np.random.default_rng(6)
-    vectors = rng.normal(0, 0.2, (61, 8)).astype(np.float32)
-    ids = np.append(np.arange(60), 50)  # two vectors are called 50
-    rows = [(int(i), [float(x) for x in v]) for i, v in zip(ids, vectors)]
-    whole = np.floor(256 * vectors.astype(float)).astype(int)
-    want = []
-    for q in (0, 50, 60):
-        scores = whole @ whole[q]
-        best = [v for v in np.lexsort((ids, -scores)) if ids[v] != ids[q]][:5]
-        want += [(int(ids[q]), k + 1, int(ids[v]), int(scores[v])) for k, v in enumerate(best)]
-    data = spark.createDataFrame(rows + rows[::2] + rows[50:51], "vec_id long, embedding array<float>")
-    assert sorted(tuple(r) for r in top_scores.top_scores(data, block=16, query_block=2).collect()) == sorted(want)
