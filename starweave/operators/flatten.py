@@ -26,6 +26,8 @@ Join strategy
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -176,27 +178,84 @@ def star_views(star: dict[str, DataFrame]) -> StarViews:
     return StarViews(customer_view, supplier_view, partsupplier, ol, olps, flat)
 
 
+def with_matches(rows: DataFrame, keys: dict[str, str], other: DataFrame, *counts: str) -> DataFrame:
+    """``rows`` with the sums of ``counts`` over the rows of ``other`` that each one finds, 0 where it finds none.
+
+    ``keys`` maps key columns of ``rows`` to those of ``other``, which is reduced to one
+    row per key first, so no row is multiplied.
+    """
+    per_key = other.groupBy(*[F.col(c).alias(f"_{c}") for c in keys.values()]).agg(*[F.sum(c).alias(c) for c in counts])
+    match = reduce(and_, [F.col(mine) == F.col(f"_{its}") for mine, its in keys.items()])
+    return rows.join(per_key, match, "left").fillna(0, list(counts)).drop(*[f"_{c}" for c in keys.values()])
+
+
+def match_counts(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The keys of each dimension row, and how many joined rows the flattening makes of it.
+
+    The counts are ``customers``, ``suppliers`` and ``offers``; a row of ``orders`` has
+    ``orders`` (always 1) and ``customers``.
+    """
+    one = F.lit(1).cast("long")
+    places = with_matches(star["nation"].select("n_nationkey", "n_regionkey"), {"n_regionkey": "r_regionkey"},
+                          star["region"].select("r_regionkey", one.alias("places")), "places")
+    customers = with_matches(star["customer"].select("c_custkey", "c_nationkey"), {"c_nationkey": "n_nationkey"},
+                             places, "places").withColumnRenamed("places", "customers")
+    suppliers = with_matches(star["supplier"].select("s_suppkey", "s_nationkey"), {"s_nationkey": "n_nationkey"},
+                             places, "places").withColumnRenamed("places", "suppliers")
+    offers = with_matches(star["partsupp"].select("ps_partkey", "ps_suppkey"), {"ps_partkey": "p_partkey"},
+                          star["part"].select("p_partkey", one.alias("parts")), "parts")
+    offers = with_matches(offers, {"ps_suppkey": "s_suppkey"}, suppliers, "suppliers").select(
+        "ps_partkey", "ps_suppkey", (F.col("parts") * F.col("suppliers")).alias("offers"))
+    orders = with_matches(star["orders"].select("o_orderkey", "o_custkey", one.alias("orders")),
+                          {"o_custkey": "c_custkey"}, customers, "customers")
+    return {"customer": customers, "supplier": suppliers, "partsupp": offers, "orders": orders}
+
+
+def _line_matches(lines: DataFrame, found: dict[str, DataFrame]) -> DataFrame:
+    """Lines with the ``offers``, ``orders`` and ``customers`` that they are joined to."""
+    lines = with_matches(lines, {"l_partkey": "ps_partkey", "l_suppkey": "ps_suppkey"}, found["partsupp"], "offers")
+    return with_matches(lines, {"l_orderkey": "o_orderkey"}, found["orders"], "orders", "customers")
+
+
 def audit_joins(star: dict[str, DataFrame]) -> DataFrame:
     """Row counts before and after each flattening join, as (stage, rows).
 
-    Every count is a partial-then-final aggregate, so each stage costs one pass
-    over its input and a one-row shuffle; the stages are unioned into one table.
+    No join is carried out in full: each line looks up how many rows its keys find, so one
+    pass over the lines, with only their keys, counts all the stages they go through.
     """
-    views = star_views(star)
-    stages = [(role, df) for role, df in star.items()] + [
-        ("customer_view", views.customer),
-        ("supplier_view", views.supplier),
-        ("partsupplier", views.partsupplier),
-        ("order_lineitem", views.order_lineitem),
-        ("order_lineitem_part_supplier", views.order_lineitem_part_supplier),
-        ("flat", views.flat),
+    found = match_counts(star)
+    lines = _line_matches(star["lineitem"].select("l_orderkey", "l_partkey", "l_suppkey"), found)
+    passes = [
+        (star["region"], {"region": F.lit(1)}),
+        (star["nation"], {"nation": F.lit(1)}),
+        (star["part"], {"part": F.lit(1)}),
+        (found["customer"], {"customer": F.lit(1), "customer_view": F.col("customers")}),
+        (found["supplier"], {"supplier": F.lit(1), "supplier_view": F.col("suppliers")}),
+        (found["partsupp"], {"partsupp": F.lit(1), "partsupplier": F.col("offers")}),
+        (star["orders"], {"orders": F.lit(1)}),
+        (lines, {"lineitem": F.lit(1), "order_lineitem": F.col("orders"),
+                 "order_lineitem_part_supplier": F.col("orders") * F.col("offers"),
+                 "flat": F.col("customers") * F.col("offers")}),
     ]
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("stage"), "rows")
-             for name, df in stages]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    counted = [df.agg(*[F.coalesce(F.sum(rows), F.lit(0)).cast("long").alias(stage) for stage, rows in stages.items()])
+               .select(F.inline(F.array(*[F.struct(F.lit(stage).alias("stage"), F.col(stage).alias("rows"))
+                                          for stage in stages]))) for df, stages in passes]
+    return reduce(DataFrame.unionByName, counted)
+
+
+def multiplied_lines(star: dict[str, DataFrame]) -> DataFrame:
+    """Order lines that yield several flat rows, with the copies that cause it and the price counted too much.
+
+    Rows equal in order key and line number are copies of one line. ``flat_rows`` is the
+    product of the copies of the line, of its offer and of its customer.
+    """
+    lines = star["lineitem"].groupBy("l_orderkey", "l_linenumber", "l_partkey", "l_suppkey", "l_extendedprice").agg(
+        F.count(F.lit(1)).alias("line_copies"))
+    flat_rows = F.col("line_copies") * F.col("offers") * F.col("customers")
+    return (_line_matches(lines, match_counts(star)).withColumn("flat_rows", flat_rows).where("flat_rows > 1")
+            .select("l_orderkey", "l_linenumber", "line_copies", F.col("offers").alias("offer_copies"),
+                    F.col("customers").alias("customer_copies"), "flat_rows",
+                    ((F.col("flat_rows") - 1) * F.col("l_extendedprice")).alias("surplus_price")))
 
 
 def lost_lines(star: dict[str, DataFrame]) -> DataFrame:

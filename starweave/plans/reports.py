@@ -536,3 +536,33 @@ FROM (SELECT c_custkey, count(o_orderkey) AS c_count
       LEFT JOIN purchase ON c_custkey = o_custkey AND o_comment NOT LIKE '%special%requests%'
       GROUP BY 1)
 GROUP BY 1 ORDER BY custdist DESC, c_count DESC"""
+
+
+# --------------------------------------------------------------------------- cheapest suppliers
+
+def cheapest_suppliers(star: dict[str, DataFrame], region: str = "EUROPE") -> DataFrame:
+    """For each part, the suppliers of a region that offer it at the region's lowest cost, ties included.
+
+    Repeated offers of one supplier count once. Tasks drop dearer offers before the shuffle by part.
+    """
+    near = (star["supplier"].join(star["nation"], F.col("s_nationkey") == F.col("n_nationkey"))
+            .join(star["region"].where(F.col("r_name") == region), F.col("n_regionkey") == F.col("r_regionkey"), "left_semi")
+            .select("s_suppkey", "s_name", "n_name", "s_acctbal"))
+    offers = star["partsupp"].join(near, F.col("ps_suppkey") == F.col("s_suppkey"))
+    lowest = F.rank().over(Window.partitionBy("ps_partkey").orderBy("ps_supplycost"))
+    best = offers.withColumn("place", lowest).where("place = 1").dropDuplicates(["ps_partkey", "ps_suppkey"])
+    return (star["part"].join(best, F.col("p_partkey") == F.col("ps_partkey"))
+            .select("p_partkey", "s_suppkey", "p_mfgr", "s_name", "n_name", "s_acctbal", "ps_supplycost")
+            .orderBy(F.desc("s_acctbal"), "n_name", "s_name", "p_partkey", "s_suppkey"))
+
+
+def cheapest_suppliers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cheapest_suppliers(read_star(spark, base_dir))
+
+
+CHEAPEST_SUPPLIERS_SQL = """
+WITH near AS (SELECT DISTINCT p_partkey, s_suppkey, p_mfgr, s_name, n_name, s_acctbal, ps_supplycost
+  FROM offer JOIN product ON ps_partkey = p_partkey JOIN maker ON ps_suppkey = s_suppkey
+  JOIN geo_nation ON s_nationkey = n_nationkey JOIN geo_region ON n_regionkey = r_regionkey WHERE r_name = 'EUROPE')
+SELECT * FROM near n WHERE ps_supplycost = (SELECT min(ps_supplycost) FROM near m WHERE m.p_partkey = n.p_partkey)
+ORDER BY s_acctbal DESC, n_name, s_name, p_partkey, s_suppkey"""

@@ -18,6 +18,8 @@ from tests.oracle import assert_matches, assert_same
 CASES = [
     (FR.top_values_job, FR.TOP_VALUES_SQL, True),
     (star.lost_lines_job, star.LOST_LINES_SQL, False),
+    (star.multiplied_lines_job, star.MULTIPLIED_LINES_SQL, False),
+    (reports.cheapest_suppliers_job, reports.CHEAPEST_SUPPLIERS_SQL, True),
     (edits.edit_sessions_job, edits.EDIT_SESSIONS_SQL, False),
     (reports.customer_distribution_job, reports.CUSTOMER_DISTRIBUTION_SQL, True),
     (reports.waiting_suppliers_job, reports.WAITING_SUPPLIERS_SQL, True),
@@ -35,6 +37,18 @@ def plan(df) -> str:
         df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
 
 
+def test_join_audit_reads_the_lines_once_and_only_their_keys(spark, sf001):
+    scans = [line for line in plan(star.join_audit_job(spark, sf001)).splitlines() if line.startswith("ReadSchema") and "l_" in line]
+    assert len(scans) == 1 and scans[0].count("l_") == 3
+
+
+def test_multiplied_lines_explain_the_size_of_the_flat_table(spark, odd_dir):
+    rows = {r.stage: r.rows for r in star.join_audit_job(spark, odd_dir).collect()}
+    extra = star.multiplied_lines_job(spark, odd_dir).agg(F.sum("flat_rows"), F.count("*")).first()
+    lines = reports.flat_from(spark, odd_dir).select("o_orderkey", "l_linenumber").distinct().count()
+    assert extra[0] + lines - extra[1] == rows["flat"]
+
+
 def test_stored_rollup_reads_only_needed_months(spark, sf001):
     path = fresh_dir(spark, "test-stored")
     FR.ingest_fact_rollup(spark, sf001, path=path)
