@@ -5,7 +5,8 @@ months, or another pair of quarters, needs no pass over the facts:
 
 * bitmaps of keys give exact distinct counts, since the union of months is a bitwise or;
 * quantile sketches of a price can be merged over any months;
-* sketches of customer keys tell how many are in both of two quarters.
+* sketches of customer keys tell how many are in both of two quarters;
+* a weighted sample of rows estimates the price of any slice, and merges with others.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.functions.dates import DateLike, as_date, segment_of, text_date_in, to_pydate
+from starweave.operators.sampling import weighted_sample
 from starweave.plans.fact_rollup import DEFAULT_INTERVAL
 from starweave.plans.reference_sql import sql_date, with_flat
 from starweave.plans.reports import flat_from
@@ -158,3 +160,15 @@ common AS (SELECT a.q AS one, b.q AS other, count(*) AS n FROM active a JOIN act
 SELECT a.q AS first_quarter, b.q AS second_quarter, a.n AS customers_first, b.n AS customers_second,
        coalesce(c.n, 0) AS customers_both
 FROM sizes a JOIN sizes b ON a.q < b.q LEFT JOIN common c ON c.one = a.q AND c.other = b.q"""
+
+
+# --------------------------------------------------------------------------- weighted sample
+
+def price_sample_job(spark: SparkSession, base_dir: str, stored: str | None = None, k: int = 10_000,
+                     seed: int = 0) -> DataFrame:
+    """A sample of the flat rows, from those at ``stored`` or new ones, whose weights estimate the price of any slice.
+
+    Samples of separate parts are merged by ``operators.sampling.merge_samples``.
+    """
+    flat = spark.read.parquet(stored) if stored else _stored(flat_from(spark, base_dir), fresh_dir(spark, "flat"))
+    return weighted_sample(flat, "l_extendedprice", k, seed)
