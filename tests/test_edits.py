@@ -62,10 +62,15 @@ def test_validation_cases(spark):
         ("edits-2013-08-31-00.json", 7, '{"timestamp": "2013-08-31T00:00:00Z", "page": "cut'),
         ("edits-2013-08-31-00.json", 8, '[1, 2]'),
         ("edits-2013-08-31-00.json", 9, 'not json'),
+        ("edits-2013-08-31-00.json", 10, '{"timestamp": 1377907200000} {"timestamp": 1377907200000}'),
+        ("edits-2013-08-31-00.json", 11, '{"timestamp": 1377907200000}, {"timestamp": 1377907200000}'),
+        ("edits-2013-08-31-00.json", 12, '{"timestamp": 1377907200000, "added": NaN}'),
+        ("edits-2013-08-31-00.json", 13, '{"timestamp": 1377907200000, "page": {"title": ["C", 1]}}'),
     ]
     feed = spark.createDataFrame(rows, "feed_file string, line_no bigint, payload string")
     reasons = {r.line_no: r.reason for r in E.feed_problems(feed).collect()}
-    assert reasons == {4: "bad_time", 5: "bad_time", 6: "bad_time", 7: "malformed", 8: "malformed", 9: "malformed"}
+    assert reasons == {4: "bad_time", 5: "bad_time", 6: "bad_time", 7: "malformed", 8: "malformed", 9: "malformed",
+                       10: "malformed", 11: "malformed", 12: "malformed"}
     times = {r.line_no: r.event_time for r in E.normalized_times(feed).collect()}
     assert times[1] == times[2] == times[3]
 
