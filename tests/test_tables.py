@@ -72,3 +72,10 @@ def test_every_bucket_grain(spark, sf001, grain, sql_bucket):
            f"FROM order_line WHERE {d} IS NOT NULL GROUP BY 1 ORDER BY 1")
     lines = spark.read.parquet(f"{sf001}/order_line.parquet")
     assert_matches(C.lines_by_bucket(lines, grain), sql, sf001, ordered=True)
+
+
+def test_stored_views_are_registered_and_hold_the_joined_rows(spark, odd_dir):
+    sizes = {r.view: r.rows for r in S.materialize_views(spark, odd_dir).collect()}
+    for name, rows in sizes.items():
+        assert spark.table(name).count() == rows
+    assert_matches(spark.table("order_lineitem_part_supplier_customer"), S.FLAT_TABLE_SQL, odd_dir)
