@@ -8,7 +8,9 @@ from starweave.functions.dates import as_date, segment_of
 from starweave.operators.flatten import PLACE, flat_table, joins_in_place, placed_flat_table
 from starweave.operators.parts import part_of
 from starweave.plans import fact_rollup as FR
+from starweave.plans import star as S
 from starweave.sources.extracts import read_star
+from starweave.workspace import fresh_dir, hadoop_fs
 from tests.oracle import multiset
 
 
@@ -45,3 +47,12 @@ def test_the_rollup_moves_wide_rows_once(spark, sf001, no_broadcast):
     assert moved and "Exchange" not in after_join
     assert sum(f"hashpartitioning({PLACE}#" in line for line in moved) == 1
     assert not any(f"{PLACE}#" in line and "l_orderkey#" in line.split("hashpartitioning(")[1].split(")")[0] for line in moved)
+
+
+def test_exports_of_the_flat_table_are_compressed(spark, sf001):
+    folder = fresh_dir(spark, "test-export")
+    S.build_flat_table(spark, sf001, folder)
+    fs, path = hadoop_fs(spark, folder)
+    names = [f.getPath().getName() for f in fs.listStatus(path)]
+    parts = [n for n in names if n.startswith("part")]
+    assert parts and all(n.endswith(".csv.gz") for n in parts)
