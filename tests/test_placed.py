@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import types as T
 
 from starweave.functions.dates import as_date, segment_of
 from starweave.operators.flatten import PLACE, flat_table, joins_in_place, placed_flat_table
 from starweave.operators.parts import part_of
+from starweave.operators import rollup as R
 from starweave.plans import fact_rollup as FR
 from starweave.plans import star as S
 from starweave.sources.extracts import read_star
@@ -56,3 +58,31 @@ def test_exports_of_the_flat_table_are_compressed(spark, sf001):
     names = [f.getPath().getName() for f in fs.listStatus(path)]
     parts = [n for n in names if n.startswith("part")]
     assert parts and all(n.endswith(".csv.gz") for n in parts)
+
+
+def _shuffle_files(spark):
+    files = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllFiles()
+    return {name for name in (files.apply(i).getName() for i in range(files.size())) if name.startswith("shuffle_")}
+
+
+def test_a_stored_rollup_leaves_no_shuffle_files(spark, sf001, no_broadcast):
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    before = _shuffle_files(spark)
+    rollup = FR.ingest_fact_rollup(spark, sf001)
+    assert not _shuffle_files(spark) - before
+    assert rollup.count()
+
+
+def test_segments_within_the_target_are_copied_without_moving_rows(spark, sf001, monkeypatch):
+    stored, path = FR.ingest_fact_rollup(spark, sf001), fresh_dir(spark, "test-whole-shards")
+    want = multiset(stored.collect())
+
+    def moved(*_):
+        raise AssertionError("rows are moved")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(type(stored), "repartition", moved)
+        R.write_shards(stored, path, [FR.TIME, *FR.FACT_DIMENSIONS], 5_000_000)
+    back = spark.read.schema(T.StructType([*stored.schema.fields, T.StructField("shard", T.IntegerType())])).parquet(path)
+    assert {r[0] for r in back.select("shard").distinct().collect()} == {0}
+    assert multiset(back.select(*stored.columns).collect()) == want
