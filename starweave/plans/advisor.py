@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starweave.operators import rollup as R
 from starweave.plans.fact_rollup import METRICS, TIME, stored_rollup
-from starweave.workspace import fresh_dir
+from starweave.workspace import fresh_dir, shuffles_freed
 
 Dimensions = frozenset[str]
 
@@ -44,7 +44,8 @@ def count_rows(rollup: DataFrame, candidates: Sequence[Dimensions]) -> dict[Dime
     # One bit per column that a grouping set leaves out, the last column lowest.
     left_out = [sum(1 << i for i, name in enumerate(reversed(names)) if name not in c) for c in candidates]
     groups = rollup.groupingSets([[F.col(c) for c in s] for s in sets], TIME, *names).agg(F.grouping_id().alias("_set"))
-    rows = {r["_set"]: r["rows"] for r in groups.groupBy("_set").agg(F.count(F.lit(1)).alias("rows")).collect()}
+    with shuffles_freed(rollup.sparkSession):
+        rows = {r["_set"]: r["rows"] for r in groups.groupBy("_set").agg(F.count(F.lit(1)).alias("rows")).collect()}
     return {c: rows.get(bits, 0) for c, bits in zip(candidates, left_out)}
 
 
