@@ -17,10 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.functions.dates import DateLike, as_date, segment_of, text_date_in, to_pydate
-from starweave.operators.sampling import weighted_sample
+from starweave.operators.flatten import FLAT_PARTS, flat_table, hashed_flat_table, lines_with_keys
+from starweave.operators.sampling import draw, look_up, row_hash, weighted_sample
 from starweave.plans.fact_rollup import DEFAULT_INTERVAL
 from starweave.plans.reference_sql import sql_date, with_flat
 from starweave.plans.reports import flat_from
+from starweave.sources.extracts import read_star
 from starweave.workspace import fresh_dir
 
 KEYS = {"orders": "o_orderkey", "customers": "o_custkey"}
@@ -168,7 +170,15 @@ def price_sample_job(spark: SparkSession, base_dir: str, stored: str | None = No
                      seed: int = 0) -> DataFrame:
     """A sample of the flat rows, from those at ``stored`` or new ones, whose weights estimate the price of any slice.
 
-    Samples of separate parts are merged by ``operators.sampling.merge_samples``.
+    Both ways give the same sample. Without a stored table all flat rows compete as hashes,
+    and only the rows that win are then joined in full. Samples of separate parts are merged
+    by ``operators.sampling.merge_samples``.
     """
-    flat = spark.read.parquet(stored) if stored else _stored(flat_from(spark, base_dir), fresh_dir(spark, "flat"))
-    return weighted_sample(flat, "l_extendedprice", k, seed)
+    price, keys = "l_extendedprice", ["l_orderkey", "l_partkey", "l_suppkey"]
+    told_by = [row_hash(*columns) for columns in FLAT_PARTS.values()]
+    if stored:
+        return weighted_sample(spark.read.parquet(stored), price, k, seed, told_by)
+    star = read_star(spark, base_dir)
+    won = _stored(draw(hashed_flat_table(star, [price]), price, k, seed, [F.col(c) for c in FLAT_PARTS], keys),
+                  fresh_dir(spark, "drawn"))
+    return look_up(won, flat_table(lines_with_keys(star, won)), price, seed, told_by)

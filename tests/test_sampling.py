@@ -61,3 +61,13 @@ def test_merged_samples_stay_unbiased(spark):
     for i, total in enumerate(want):
         assert sum(g[i] for g in got) / len(seeds) == pytest.approx(total, rel=0.12)
     rows.unpersist()
+
+
+def test_sample_from_extracts_is_that_of_the_stored_table(spark, odd_dir, tmp_path):
+    """All flat rows compete, also repeated ones, though only the winners are joined in full."""
+    flat_from(spark, odd_dir).write.parquet(f"{tmp_path}/flat")
+    for k, seed in ((200, 3), (10_000_000, 0)):
+        new, old = (Counter(map(tuple, price_sample_job(spark, odd_dir, at, k, seed).collect())) for at in (None, f"{tmp_path}/flat"))
+        assert new == old and new
+    plan = price_sample_job(spark, odd_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LeftSemi") == 3
