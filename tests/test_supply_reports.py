@@ -118,3 +118,18 @@ def test_stray_quotes_in_late_records(spark):
     got = {r.line_no: r for r in LD.parse_records(records).collect()}
     assert [got[i].problem for i in range(5)] == [None, None, "field_count", "field_count", None]
     assert got[0].l_comment == '5" pipe' and len(got[1].l_comment) == 40_001 and got[4].l_comment == ""
+
+
+def test_waiting_suppliers_reduce_orders_before_the_shuffle(spark):
+    """Repeated lines count once, and no step on lines needs a sort or keeps them whole until after the shuffle."""
+    late, soon = ("1995-01-01", "1995-01-02"), ("1995-01-02", "1995-01-01")
+    lines = spark.createDataFrame(
+        [(1, 1, 7, *late), (1, 1, 7, *late), (1, 2, 7, *late), (1, 3, 8, *soon),  # 7 alone is late, with two lines
+         (2, 1, 7, *late), (2, 2, 8, *late), (3, 1, 7, *late), (3, 2, 7, *soon), (3, 3, None, *soon),
+         (4, 1, 8, *late), (4, 2, 9, None, "1995-01-01")],
+        "l_orderkey long, l_linenumber int, l_suppkey long, l_commitdate string, l_receiptdate string")
+    orders = spark.createDataFrame([(i, "F") for i in range(1, 5)], "o_orderkey long, o_orderstatus string")
+    suppliers = spark.createDataFrame([(i, f"s{i}") for i in (7, 8, 9)], "s_suppkey long, s_name string")
+    found = reports.waiting_suppliers(lines, orders, suppliers)
+    assert [tuple(r) for r in found.collect()] == [(7, "s7", 2), (8, "s8", 1)]
+    assert "SortAggregate" not in plan(found) and "REPARTITION" not in plan(found)
