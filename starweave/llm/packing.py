@@ -14,6 +14,7 @@ one row per possible length however many documents there are.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from functools import lru_cache
 
@@ -55,6 +56,7 @@ class WordTokenizer:
         # The file's own split pattern, with white space spelled out; a space separates words.
         self.split = regex.compile(
             r" |'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\t-\r \x85\xa0\p{L}\p{N}]+").findall
+        self.simple = regex.compile(f"[{self.FIRST_SIMPLE}-{self.LAST_SIMPLE}]+").fullmatch
         self.words = EncodedWords(self._encoded)
         self.forget()
 
@@ -64,36 +66,51 @@ class WordTokenizer:
         self.words.known, self.held = {}, 0
 
     def _part(self, part: str) -> bytes:
-        if part not in self.parts:
-            ids = [t.id for t in self.model.tokenize(part.translate(self.visible))]
-            self.parts[part] = np.array(ids, "<u4").tobytes()
-        return self.parts[part]
+        """Ids of one part; printable ASCII characters stand for themselves in the merge model."""
+        ids = self.parts.get(part)
+        if ids is None:
+            tokens = self.model.tokenize(part if part.isascii() and part.isprintable() else part.translate(self.visible))
+            ids = self.parts[part] = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+        return ids
 
     def _encoded(self, words: list[bytes]) -> list[bytes]:
         self.held += self.ENTRY * len(words) + 3 * sum(map(len, words))
-        texts = [w.decode() for w in words]
-        lower = [t.lower() for t in texts]
-        simple = [i for i, t in enumerate(lower)
-                  if self.FIRST_SIMPLE <= min(t) and max(t) <= self.LAST_SIMPLE and "<|" not in t]
-        out, at = [b""] * len(words), 0
-        found: list[bytes] = []
-        for part in self.split(" ".join(lower[i] for i in simple)):
-            if part == " ":
-                out[simple[at]], found, at = b"".join(found), [], at + 1
+        if not words:
+            return []
+        out, simple, rest = [b""] * len(words), [], []
+        lower = b" ".join(words).decode().lower().split(" ")
+        for i, text in enumerate(lower):
+            if text.isalpha() and text.isascii():  # a single part
+                out[i] = self._part(text)
+            elif self.simple(text) and "<|" not in text:
+                simple.append(i)
             else:
-                found.append(self._part(part))
-        if simple:
-            out[simple[at]] = b"".join(found)
-        rest = sorted(set(range(len(words))).difference(simple))
-        for i, e in zip(rest, self.whole.encode_batch_fast([texts[i] for i in rest], add_special_tokens=False)):
-            out[i] = np.array(e.ids, "<u4").tobytes()
+                rest.append(i)
+        parts = self.split(" ".join([lower[i] for i in simple]))
+        start = 0
+        for i in simple:
+            end = parts.index(" ", start) if i != simple[-1] else len(parts)
+            out[i] = b"".join(map(self._part, parts[start:end]))
+            start = end + 1
+        texts = [words[i].decode() for i in rest]
+        for i, e in zip(rest, self.whole.encode_batch_fast(texts, add_special_tokens=False)):
+            out[i] = struct.pack(f"<{len(e.ids)}I", *e.ids)
         return out
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each UTF-8 text."""
+        split = [t.split() for t in texts]
         if self.held > self.MOST_HELD:
-            self.forget()
-        return self.words.join([t.split() for t in texts])
+            self._keep(set().union(*split))
+        return self.words.join(split)
+
+    def _keep(self, words: set[bytes]) -> None:
+        """Free all words and parts but these, most of which are frequent: they were met before and are needed now."""
+        known, parts = self.words.known, self.parts
+        self.forget()
+        self.words.known = {w: known[w] for w in words if w in known}
+        self.parts = {p: ids for p, ids in parts.items() if p.encode() in self.words.known}
+        self.held = self.ENTRY * len(self.words.known) + 3 * sum(map(len, self.words.known))
 
 
 @lru_cache(maxsize=2)

@@ -92,6 +92,20 @@ def test_words_get_the_ids_of_the_library():
     assert words.encode([t.encode() for t in texts]) == want
 
 
+def test_full_word_tables_keep_the_words_in_use():
+    """Words that come again are not encoded anew when the tables are full, and ids stay those of the library."""
+    library, words = Tokenizer.from_file(WORDS), packing.WordTokenizer(WORDS)
+    words.MOST_HELD = 3 * words.ENTRY
+    encoded, encode = [], words.words.encode
+    words.words.encode = lambda new: encoded.extend(new) or encode(new)
+    for text in ("The cat's (old) hat, the 42 ÉTÉ", "the hat, naïve <|x|> Ünï-1 日本", "THE hat, the ab\x01c old"):
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert words.encode([text.encode()]) == [np.array(ids, "<u4").tobytes()]
+    assert encoded.count(b"the") == encoded.count(b"hat,") == 1
+    assert words.encode([b""]) == [b""]
+
+
+
 def test_patterns_improve_on_greedy_ones():
     # Lengths whose greedy patterns waste room: column generation must find 6 + 2 * 5 = 16.
     patterns, uses = packing.solve_patterns(np.array([5, 6]), np.array([200, 100]), 16, rounds=50)
