@@ -36,62 +36,62 @@ class WordTokenizer:
     """Ids of a ``tokenizers`` file whose words never span white space, computed once per word.
 
     Words of Latin letters, digits and signs are lower-cased and split here, which
-    is much faster than the library's own steps; their parts still go through the
-    library's merge model. All other words go through the whole library, also those
-    with control characters or with letters that are no longer simple in lower case.
+    is much faster than the library's own steps; their parts then go through the
+    library's merge model, those of many words in one call. All other words go through
+    the whole library, also those with control characters or with letters that are no
+    longer simple in lower case.
     """
 
     FIRST_SIMPLE, LAST_SIMPLE = "!", "ɏ"
-    #: Bytes that the tables of words and parts may take before they are emptied, and those of an entry besides its text.
-    MOST_HELD, ENTRY = 40_000_000, 260
+    #: Bytes that the table of words may take before it is emptied, and those of an entry besides its text.
+    MOST_HELD, ENTRY = 40_000_000, 170
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import WhitespaceSplit
 
         self.whole = Tokenizer.from_file(path)
-        self.model = self.whole.model
+        self.merges = Tokenizer(self.whole.model)
+        self.merges.pre_tokenizer = WhitespaceSplit()
         byte_level = self.whole.pre_tokenizer[1]
         self.visible = {c: byte_level.pre_tokenize_str(chr(c))[0][0]
-                        for c in range(ord(self.FIRST_SIMPLE), ord(self.LAST_SIMPLE) + 1)}
+                        for c in range(ord(self.FIRST_SIMPLE), ord(self.LAST_SIMPLE) + 1)} | {ord(" "): " "}
+        # The model marks the last id of each part by a suffix of its text.
+        vocabulary, suffix = self.whole.get_vocab(), self.whole.model.end_of_word_suffix
+        self.is_last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.is_last[[i for text, i in vocabulary.items() if text.endswith(suffix)]] = True
         # The file's own split pattern, with white space spelled out; a space separates words.
         self.split = regex.compile(
             r" |'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\t-\r \x85\xa0\p{L}\p{N}]+").findall
         self.simple = regex.compile(f"[{self.FIRST_SIMPLE}-{self.LAST_SIMPLE}]+").fullmatch
-        self.words = EncodedWords(self._encoded)
+        self.words = EncodedWords(self._encoded, self.MOST_HELD // self.ENTRY)
         self.forget()
 
     def forget(self) -> None:
-        """Free the words and parts met so far."""
-        self.parts: dict[str, bytes] = {}
+        """Free the words met so far."""
         self.words.known, self.held = {}, 0
 
-    def _part(self, part: str) -> bytes:
-        """Ids of one part; printable ASCII characters stand for themselves in the merge model."""
-        ids = self.parts.get(part)
-        if ids is None:
-            tokens = self.model.tokenize(part if part.isascii() and part.isprintable() else part.translate(self.visible))
-            ids = self.parts[part] = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
-        return ids
+    def _merged(self, words: list[str]) -> list[bytes]:
+        """Ids of simple words in lower case, all by one call of the merge model."""
+        parts = self.split(" ".join([*words, ""]))
+        text = " ".join(parts).translate(self.visible)
+        ids = np.array(self.merges.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.append(0, np.flatnonzero(self.is_last[ids]) + 1)
+        if len(ends) != len(parts) - len(words) + 1:
+            raise ValueError("the tokenizer's merge model does not end each part with its suffix")
+        spaces = np.array([i for i, part in enumerate(parts) if part == " "], np.int64)
+        data, to = ids.tobytes(), (4 * ends[spaces - np.arange(len(words))]).tolist()
+        return [data[i:j] for i, j in zip([0, *to], to)]
 
     def _encoded(self, words: list[bytes]) -> list[bytes]:
         self.held += self.ENTRY * len(words) + 3 * sum(map(len, words))
         if not words:
             return []
-        out, simple, rest = [b""] * len(words), [], []
         lower = b" ".join(words).decode().lower().split(" ")
-        for i, text in enumerate(lower):
-            if text.isalpha() and text.isascii():  # a single part
-                out[i] = self._part(text)
-            elif self.simple(text) and "<|" not in text:
-                simple.append(i)
-            else:
-                rest.append(i)
-        parts = self.split(" ".join([lower[i] for i in simple]))
-        start = 0
-        for i in simple:
-            end = parts.index(" ", start) if i != simple[-1] else len(parts)
-            out[i] = b"".join(map(self._part, parts[start:end]))
-            start = end + 1
+        rest = [i for i, text in enumerate(lower) if "<|" in text or not self.simple(text)]
+        for i in rest:
+            lower[i] = ""
+        out = self._merged(lower)
         texts = [words[i].decode() for i in rest]
         for i, e in zip(rest, self.whole.encode_batch_fast(texts, add_special_tokens=False)):
             out[i] = struct.pack(f"<{len(e.ids)}I", *e.ids)
@@ -105,11 +105,9 @@ class WordTokenizer:
         return self.words.join(split)
 
     def _keep(self, words: set[bytes]) -> None:
-        """Free all words and parts but these, most of which are frequent: they were met before and are needed now."""
-        known, parts = self.words.known, self.parts
-        self.forget()
+        """Free all words but these, most of which are frequent: they were met before and are needed now."""
+        known = self.words.known
         self.words.known = {w: known[w] for w in words if w in known}
-        self.parts = {p: ids for p, ids in parts.items() if p.encode() in self.words.known}
         self.held = self.ENTRY * len(self.words.known) + 3 * sum(map(len, self.words.known))
 
 

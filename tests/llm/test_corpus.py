@@ -92,6 +92,22 @@ def test_words_get_the_ids_of_the_library():
     assert words.encode([t.encode() for t in texts]) == want
 
 
+def test_new_words_go_through_the_merge_model_together():
+    library, words = Tokenizer.from_file(WORDS), packing.WordTokenizer(WORDS)
+    merges, calls = words.merges, []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            calls.append(len(texts))
+            return merges.encode_batch_fast(texts, **options)
+
+    words.merges = Counted()
+    text = "Harbour lights, the naïve 42nd street's end \xa0 (été) </w> 日本"
+    ids = library.encode(text, add_special_tokens=False).ids
+    assert words.encode([text.encode()]) == [np.array(ids, "<u4").tobytes()]
+    assert calls == [1]
+
+
 def test_full_word_tables_keep_the_words_in_use():
     """Words that come again are not encoded anew when the tables are full, and ids stay those of the library."""
     library, words = Tokenizer.from_file(WORDS), packing.WordTokenizer(WORDS)
